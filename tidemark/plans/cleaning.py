@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import schemas
 from tidemark.operators import cleaning
 from tidemark.plans import common
 from tidemark.sources import stores, tables
@@ -40,7 +41,7 @@ def write_clean_by_year(clean: DataFrame, path: str, lo: int = 1999, hi: int = 2
 
 
 def read_clean_by_year(spark: SparkSession, path: str) -> DataFrame:
-    return (stores.read_table(spark, path)
+    return (stores.read_table(spark, path, schemas.CLEAN_BY_YEAR)
             .select("file", "date", "year", "cleaned_body"))
 
 
@@ -69,7 +70,7 @@ def rewrite_years(spark: SparkSession, tables_dir: str, store: str, years: Seque
     # A dynamic overwrite only touches partitions that receive rows; a listed
     # year that now has none is emptied by overwriting it with no rows.  The
     # years written are read from the store's partition values, not recomputed.
-    stored = stores.read_table(spark, store)
+    stored = stores.read_table(spark, store, schemas.CLEAN_BY_YEAR)
     present = {r[0] for r in stored.where(F.col("year").isin(years))
                .select("year").distinct().collect()}
     for year in years:

@@ -37,7 +37,7 @@ def month_bodies(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     out = out_dir or fresh_dir(spark, "month_bodies")
     stores.write_table(mail.month_bodies(common.emails(spark, tables_dir), tz),
                        f"{out}/month_bodies", ["month"])
-    stored = stores.read_table(spark, f"{out}/month_bodies")
+    stored = stores.read_table(spark, f"{out}/month_bodies", schemas.MONTH_BODIES)
     return stored.select("file", "month", "sender", "recipient", "body")
 
 
@@ -65,7 +65,8 @@ def mail_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or fresh_dir(spark, "mail_quarantine")
     stores.write_table(mail.quarantine(common.raw_mail(spark, tables_dir), lo, hi),
                        f"{out}/quarantine", ["reason"])
-    return stores.read_table(spark, f"{out}/quarantine").select("file", "reason", "message")
+    return (stores.read_table(spark, f"{out}/quarantine", schemas.QUARANTINE)
+            .select("file", "reason", "message"))
 
 
 def display_names(spark: SparkSession, tables_dir: str) -> DataFrame:

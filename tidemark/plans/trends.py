@@ -42,7 +42,7 @@ def keyword_trends(spark: SparkSession, tables_dir: str, top_n: int = 100,
 
 
 def read_trends(spark: SparkSession, path: str) -> DataFrame:
-    return stores.read_table(spark, path).select(*schemas.TRENDS.fieldNames())
+    return stores.read_table(spark, path, schemas.TRENDS).select(*schemas.TRENDS.fieldNames())
 
 
 def month_keywords(spark: SparkSession, tables_dir: str, min_acceleration: int = 10000,

@@ -64,5 +64,6 @@ KEYWORD_SENTENCES = _struct(("year", IntegerType()), ("month", S),
                             ("sentiment", DoubleType()), ("file", S),
                             ("sentence_no", IntegerType()))
 MONTH_TOKEN_COUNTS = _struct(("month", S), ("token", S), ("freq", LongType()))
+QUARANTINE = _struct(("file", S), ("reason", S), ("message", S))
 DISTINCT_YEARS = _struct(("year", IntegerType()), ("in_range", BooleanType()),
                          ("emails", LongType()))
