@@ -29,23 +29,24 @@ def dedupe_raw_mail(raw: DataFrame) -> DataFrame:
             .groupBy("file").agg(F.min("message").alias("message")))
 
 
-def parse_headers(raw: DataFrame) -> DataFrame:
+def parse_headers(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Header fields, body and send time of each raw row, by the loose rules.
 
     Literal backslash-n becomes a line feed; each header is the first
     unanchored, case-sensitive ``Name:`` match; the body follows the first
-    blank line.  Rows with a NULL message are dropped; repeats stay.
+    blank line.  Rows with a NULL message are dropped; repeats stay.  Columns
+    named in ``carry`` are passed through unchanged.
     """
     m = mf.unescape_newlines("message")
-    parsed = raw.where(F.col("message").isNotNull()).select("file", m.alias("message"))
-    date_raw = mf.loose_header("message", "Date")
+    parsed = raw.where(F.col("message").isNotNull()).select("file", *carry, m.alias("_msg"))
+    date_raw = mf.loose_header("_msg", "Date")
     return parsed.select(
-        "file",
-        mf.loose_header("message", "From").alias("sender_email"),
-        mf.loose_header("message", "To").alias("recipient_email"),
+        "file", *carry,
+        mf.loose_header("_msg", "From").alias("sender_email"),
+        mf.loose_header("_msg", "To").alias("recipient_email"),
         date_raw.alias("date_raw"),
-        mf.loose_header("message", "Subject").alias("subject"),
-        mf.body_after_blank_line("message").alias("body"),
+        mf.loose_header("_msg", "Subject").alias("subject"),
+        mf.body_after_blank_line("_msg").alias("body"),
         mf.parse_mail_date(date_raw).alias("date_time"),
     )
 
@@ -72,10 +73,10 @@ def strict_parse_headers(raw: DataFrame) -> DataFrame:
     )
 
 
-def to_emails(parsed: DataFrame) -> DataFrame:
+def to_emails(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The public emails table: display names in place of raw addresses."""
     return parsed.select(
-        "file",
+        "file", *carry,
         mf.display_name("sender_email").alias("sender"),
         mf.display_name("recipient_email").alias("recipient"),
         "date_time", "subject", "body",
