@@ -201,3 +201,5 @@ SELECT file, date, year, cleaned_body FROM kept"""
 DISTINCT_YEARS_SQL = f"""WITH {EMAILS_CTE}, {STOPSET_CTE}, {CLEAN_CTE}
 SELECT year, coalesce(year BETWEEN 1999 AND 2001, false) AS in_range, count(*) AS emails
 FROM clean GROUP BY year"""
+
+READ_RAW_MAIL_CSV_SQL = "SELECT file, message FROM mail_raw"

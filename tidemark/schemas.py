@@ -55,6 +55,8 @@ MONTH_BODIES = _struct(("file", S), ("month", S), ("sender", S), ("recipient", S
                        ("body", S))
 CLEAN_BY_YEAR = _struct(("file", S), ("date", DateType()), ("year", IntegerType()),
                         ("cleaned_body", S))
+# Columns held in the files of a year-folder store of cleaned bodies.
+CLEAN_STORE_FILES = _struct(("date", DateType()), ("file", S), ("cleaned_body", S))
 TRENDS = _struct(("year", IntegerType()), ("rank", IntegerType()), ("month", S),
                  ("token", S), ("freq", LongType()), ("prev_freq", LongType()),
                  ("acceleration", LongType()))

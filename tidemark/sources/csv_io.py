@@ -58,9 +58,13 @@ def _array_columns(schema: StructType) -> list[str]:
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-              mode: str = "overwrite") -> None:
-    """Store ``df`` as CSV with a header; arrays become JSON text."""
-    out = df
+              mode: str = "overwrite", files: int | None = None) -> None:
+    """Store ``df`` as CSV with a header; arrays become JSON text.
+
+    With ``files``, rows are first spread round-robin over that many tasks, so
+    each partition folder holds up to that many part files.
+    """
+    out = df.repartition(files) if files else df
     for c in _array_columns(df.schema):
         out = out.withColumn(c, F.to_json(c))
     writer = out.write.mode(mode)
@@ -71,11 +75,12 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, file_glob: str | None = None) -> DataFrame:
     """Read a CSV store with ``schema``; JSON text columns become arrays again.
 
     Partition folders (``year=2001``) supply their column when ``schema``
-    names it.
+    names it.  With ``file_glob`` (say ``*.csv``) other files in the folders,
+    such as notes or system files, are skipped.
     """
     stored = StructType([StructField(f.name, StringType(), True)
                          if isinstance(f.dataType, ArrayType) else f
@@ -83,6 +88,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     reader = spark.read.schema(stored)
     for k, v in READ_OPTIONS.items():
         reader = reader.option(k, v)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     df = reader.csv(path)
     for f in schema.fields:
         if isinstance(f.dataType, ArrayType):

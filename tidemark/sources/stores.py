@@ -8,10 +8,10 @@ partitions present in the new rows and leaves the others as they were.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -37,20 +37,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("//", "/", 1) if path.startswith("file://") else path[5:]
-    if "://" in path:
-        return None
-    return path
+def read_year_folders(spark: SparkSession, path: str, schema: StructType,
+                      file_glob: str = "*.parquet") -> DataFrame:
+    """Read a store kept in one folder per year, ``year=2001`` or bare ``2001``.
 
-
-def write_marker(path: str, name: str, content: str = "") -> None:
-    """Put a small non-data file into a store folder on the local file system."""
-    local = local_path(path)
-    if local is None:
-        raise ValueError(f"not a local path: {path}")
-    os.makedirs(local, exist_ok=True)
-    with open(os.path.join(local, name), "w", encoding="utf-8") as fh:
-        fh.write(content)
+    Every data file under ``path`` is read (files not matching ``file_glob``,
+    such as ``.DS_Store`` or notes, are skipped) and ``year`` is taken from
+    the name of the folder holding each file.  ``schema`` names the columns
+    stored in the files, without ``year``.
+    """
+    df = (spark.read.schema(schema).option("recursiveFileLookup", "true")
+          .option("pathGlobFilter", file_glob).parquet(path))
+    folder_year = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:year=)?(\d{4})/[^/]+$", 1)
+    return df.withColumn("year", F.nullif(folder_year, F.lit("")).cast("int"))
