@@ -34,6 +34,7 @@ def spark():
     builder = (SparkSession.builder.master("local[4]").appName("tidemark-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.driver.memory", "6g"))

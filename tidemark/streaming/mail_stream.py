@@ -81,11 +81,14 @@ def _overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, column:
     """Replace exactly the ``touched`` partitions of ``path`` with ``df``'s rows.
 
     ``df`` must not read ``path`` (checkpoint it first).  A touched partition
-    that receives no rows is replaced by an empty one.
+    that receives no rows is replaced by an empty one.  Rows are clustered by
+    the partition column first, so each partition is written as one file:
+    the state tables are laid out so that a partition (a bucket of files, a
+    month of counts, a year of trends) stays a bounded size.
     """
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-    written = {r[0] for r in _read(spark, path, schema).where(F.col(column).isin(touched))
-               .select(column).distinct().collect()}
+    written = {r[0] for r in df.select(column).distinct().collect()}
+    (df.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
     empty = spark.createDataFrame([], schema).drop(column)
     for value in touched:
         if value not in written:
@@ -104,7 +107,7 @@ def _tokens_of(emails: DataFrame, stop: list[str], lo: int, hi: int) -> DataFram
 
 def _diff(spark: SparkSession, raw: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(new winning rows, the stored rows they replace) for one batch."""
-    before = stored.join(raw.select("file"), "file", "left_semi").checkpoint(eager=True)
+    before = stored.join(raw.select("file"), "file", "left_semi").cache()
     winners = (before.select("file", "message").unionByName(raw.select("file", "message"))
                .groupBy("file").agg(F.min("message").alias("message")))
     changed = (winners.join(before.select("file", "message"), ["file", "message"], "left_anti")
@@ -131,9 +134,10 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, cfg: MailS
         new_rows = _read(spark, f"{diff_dir}/new", EMAIL_STATE)
         old_rows = _read(spark, f"{diff_dir}/old", EMAIL_STATE)
     else:
+        # Cached, not checkpointed: the batch is re-readable from its files.
         raw = (mail.dedupe_raw_mail(batch.select("file", "message"))
                .withColumn("bucket", F.pmod(F.xxhash64("file"), F.lit(cfg.buckets)).cast("int"))
-               ).checkpoint(eager=True)
+               ).cache()
         touched = sorted(r[0] for r in raw.select("bucket").distinct().collect())
         stored = _read(spark, email_path, EMAIL_STATE).where(F.col("bucket").isin(touched))
         new_rows, old_rows = _diff(spark, raw, stored)
@@ -150,12 +154,12 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, cfg: MailS
     merged = kept.unionByName(new_rows).checkpoint(eager=True)
     _overwrite_partitions(spark, merged, email_path, "bucket", buckets, EMAIL_STATE)
 
-    changed_years = {int(m[:4]) for m in _months(new_rows) | _months(old_rows) if m is not None}
+    changed_years = {int(m[:4]) for m in _months(new_rows.unionByName(old_rows)) if m is not None}
     if any(t in cfg.maintain for t in ("counts", "trends", "sentences")):
         delta = (_tokens_of(old_rows, cfg.stop, cfg.lo, cfg.hi).withColumn("d", F.lit(-1))
                  .unionByName(_tokens_of(new_rows, cfg.stop, cfg.lo, cfg.hi).withColumn("d", F.lit(1)))
                  .groupBy("month", "token").agg(F.sum("d").cast("long").alias("freq"))
-                 .where(F.col("freq") != 0)).checkpoint(eager=True)
+                 .where(F.col("freq") != 0)).cache()
         months = sorted(r[0] for r in delta.select("month").distinct().collect())
         count_path = cfg.path("counts")
         current = _read(spark, count_path, COUNT_LOG).where(F.col("month").isin(months))
