@@ -80,3 +80,13 @@ def non_dictionary_counts(cased: DataFrame, dictionary: DataFrame, by: Sequence[
                .join(forms, per_cased["word"] == forms["form"], "left_anti"))
     return (unknown.groupBy(*by, F.lower("word").alias("word"))
             .agg(F.sum("count").alias("count")))
+
+
+def line_word_counts(lines: DataFrame, strip_colon: bool = False) -> DataFrame:
+    """Word counts over ``(path, text)`` lines, as a line-by-line mapper and a
+    summing reducer would give them."""
+    return count_words(page_words(lines, strip_colon, keys=["path"]))
+
+
+def line_non_dictionary_counts(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
+    return non_dictionary_counts(cased_words(lines, keys=["path"]), dictionary)

@@ -22,3 +22,9 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
 def write_text_per_key(df: DataFrame, key: str, text: str, path: str, mode: str = "overwrite") -> None:
     """One text output per value of ``key`` (a folder ``key=value``)."""
     df.select(key, F.col(text).alias("value")).write.mode(mode).partitionBy(key).text(path)
+
+
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """One row per line of plain text files: ``(path, text)``."""
+    return spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"),
+                                         F.col("value").alias("text"))
