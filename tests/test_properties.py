@@ -91,7 +91,7 @@ def model_sentences(body: str) -> list[str]:
 
 
 bodies = st.lists(st.sampled_from(["One", "two.", "Three!", "four?", " ", "\n", "\t", "e.g.", "...",
-                                   " ", "\x1c", "end"]), max_size=15).map("".join)
+                                   "\u2028", "\x1c", "end"]), max_size=15).map("".join)
 
 
 @settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))

@@ -7,10 +7,10 @@ from pyspark.sql.types import StructType
 
 from tidemark import schemas
 from tidemark.functions.sentiment import Lexicon
-from tidemark.operators import mail, sentiment, trends
+from tidemark.operators import cleaning, mail, sentiment, trends
 from tidemark.plans import common
 from tidemark.sources import csv_io, stores, tables
-from tidemark.workdir import fresh_dir
+from tidemark.workdir import checkpoint_root, fresh_dir
 
 
 def lexicon(spark: SparkSession, tables_dir: str) -> Lexicon:
@@ -23,9 +23,18 @@ def sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyword_sentences(spark: SparkSession, tables_dir: str, min_acceleration: int = 10000,
                       whole_word: bool = False) -> DataFrame:
-    """Keyword sentences as one lazy plan from the raw tables."""
-    keywords = trends.month_keywords(common.keyword_trends(spark, tables_dir), min_acceleration)
-    return sentiment.keyword_sentiment(sentences(spark, tables_dir), keywords,
+    """Keyword sentences from the raw tables.
+
+    The parsed emails feed two branches (token counts for the keywords, and
+    sentences), so they are checkpointed once: the messages are parsed and
+    deduplicated a single time and each branch reads only its columns.
+    """
+    checkpoint_root(spark)
+    emails = common.emails(spark, tables_dir).checkpoint(eager=True)
+    clean = cleaning.clean_by_year(cleaning.clean_bodies(emails, common.stop_words(spark, tables_dir)))
+    counts = trends.monthly_token_counts(trends.monthly_tokens(clean))
+    keywords = trends.month_keywords(trends.keyword_trends(counts), min_acceleration)
+    return sentiment.keyword_sentiment(sentiment.email_sentences(mail.month_bodies(emails)), keywords,
                                        lexicon(spark, tables_dir), whole_word)
 
 
