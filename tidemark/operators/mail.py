@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tidemark.functions import mail as mf
 
@@ -139,22 +138,31 @@ def quarantine(raw: DataFrame, lo: int = 1999, hi: int = 2001) -> DataFrame:
     Reasons, first that applies: ``null_message``; ``duplicate_file`` (all
     rows of a file except one copy of its smallest message); ``no_date``;
     ``out_of_range`` (UTC year outside ``lo``..``hi``).
+
+    The kept copy of each file is chosen by a combinable minimum over
+    (message, row id), so copies of one file, however many, are reduced on
+    the map side; rows are then matched to the kept copies by an equi-join on
+    the unique row id, which spreads evenly.  Row ids come from the scan
+    (partition index and position), so both branches see the same ids.
     """
-    by_file = Window.partitionBy("file").orderBy(F.col("message").asc_nulls_last())
-    ranked = raw.withColumn("_copy", F.row_number().over(by_file))
-    kept = ranked.where(F.col("message").isNotNull() & (F.col("_copy") == 1))
-    dated = kept.select("file", "message",
-                        mf.parse_mail_date(mf.loose_header(mf.unescape_newlines("message"), "Date"))
-                        .alias("date_time"))
+    rows = raw.select("file", "message", F.monotonically_increasing_id().alias("_rid"))
+    kept_ids = (rows.where(F.col("message").isNotNull())
+                .groupBy("file").agg(F.min(F.struct("message", "_rid")).alias("_k"))
+                .select(F.col("_k._rid").alias("_rid"), F.lit(True).alias("_kept")))
+    labelled = rows.join(kept_ids, "_rid", "left")
+    dropped = (labelled.where(F.col("_kept").isNull())
+               .select("file",
+                       F.when(F.col("message").isNull(), F.lit("null_message"))
+                       .otherwise(F.lit("duplicate_file")).alias("reason"),
+                       "message"))
+    dated = (labelled.where(F.col("_kept"))
+             .select("file", "message",
+                     mf.parse_mail_date(mf.loose_header(mf.unescape_newlines("message"), "Date"))
+                     .alias("date_time")))
     year = mf.calendar_year("date_time")
     set_aside = (dated.where(F.col("date_time").isNull() | ~year.between(lo, hi))
                  .select("file",
                          F.when(F.col("date_time").isNull(), F.lit("no_date"))
                          .otherwise(F.lit("out_of_range")).alias("reason"),
                          "message"))
-    dropped = (ranked.where(F.col("message").isNull() | (F.col("_copy") > 1))
-               .select("file",
-                       F.when(F.col("message").isNull(), F.lit("null_message"))
-                       .otherwise(F.lit("duplicate_file")).alias("reason"),
-                       "message"))
     return dropped.unionByName(set_aside)

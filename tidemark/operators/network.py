@@ -77,7 +77,10 @@ def connected_components(edge_table: DataFrame, max_rounds: int = 1000) -> DataF
     both = (edge_table.select(F.col("src").alias("a"), F.col("dst").alias("b"))
             .unionByName(edge_table.select(F.col("dst").alias("a"), F.col("src").alias("b")))
             .where(F.col("a") != F.col("b")).distinct())
-    adjacency = both.repartition("a").checkpoint(eager=True)
+    # Not pre-partitioned by node: each round's join then shuffles, which lets
+    # adaptive execution split the partition of a node with a huge neighbour
+    # list across tasks.
+    adjacency = both.checkpoint(eager=True)
     nodes = (edge_table.select(F.col("src").alias("node"))
              .unionByName(edge_table.select(F.col("dst").alias("node"))).distinct())
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)

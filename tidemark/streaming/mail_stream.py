@@ -77,17 +77,18 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def _overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, column: str,
-                          touched: list, schema) -> None:
+                          touched: list, schema, cluster: bool = True) -> None:
     """Replace exactly the ``touched`` partitions of ``path`` with ``df``'s rows.
 
     ``df`` must not read ``path`` (checkpoint it first).  A touched partition
-    that receives no rows is replaced by an empty one.  Rows are clustered by
-    the partition column first, so each partition is written as one file:
-    the state tables are laid out so that a partition (a bucket of files, a
-    month of counts, a year of trends) stays a bounded size.
+    that receives no rows is replaced by an empty one.  With ``cluster`` rows
+    are clustered by the partition column first, so each partition is written
+    as one file; that is for the state tables whose partitions stay a bounded
+    size (a bucket of files, a month of counts, a year of trends).
     """
     written = {r[0] for r in df.select(column).distinct().collect()}
-    (df.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    out = df.repartition(column) if cluster else df
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
     empty = spark.createDataFrame([], schema).drop(column)
     for value in touched:
@@ -194,8 +195,9 @@ def refresh_sentences(spark: SparkSession, cfg: MailStreamConfig, years: list[in
     emails = _read(spark, cfg.path("emails"), EMAIL_STATE).drop("message", "bucket")
     bodies = mail.month_bodies(emails).where(F.substring("month", 1, 4).cast("int").isin(years))
     ks = sentiment.keyword_sentiment(sentiment.email_sentences(bodies), keywords, cfg.lexicon)
+    # A year of keyword sentences can be large, so it is written by many tasks.
     _overwrite_partitions(spark, ks.checkpoint(eager=True), cfg.path("sentences"), "year", years,
-                          schemas.KEYWORD_SENTENCES)
+                          schemas.KEYWORD_SENTENCES, cluster=False)
 
 
 def start(spark: SparkSession, source_dir: str, checkpoint_dir: str, cfg: MailStreamConfig,
