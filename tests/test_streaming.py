@@ -51,7 +51,7 @@ def _write_batches(spark, landing, batches):
         spark.createDataFrame(rows, schemas.MAIL_RAW).coalesce(1).write.parquet(os.path.join(landing, f"g{i:03d}"))
 
 
-def _batch_reference(spark, rows, min_acceleration):
+def _batch_result(spark, rows, min_acceleration):
     raw = spark.createDataFrame(rows, schemas.MAIL_RAW)
     emails = mail.extract_emails(raw)
     counts = trends.monthly_token_counts(trends.monthly_tokens(
@@ -77,7 +77,7 @@ def test_stream_equals_batch_after_restart(spark, tmp_store, per_trigger):
     # A restart with nothing new changes nothing.
     mail_stream.run_available(spark, os.path.join(landing, "*"), ckpt, cfg, per_trigger)
 
-    emails, counts, top, ks = _batch_reference(spark, ROWS + LATE, 0)
+    emails, counts, top, ks = _batch_result(spark, ROWS + LATE, 0)
     assert rows_of_spark(mail_stream.read_emails(spark, cfg)) == rows_of_spark(emails)
     assert rows_of_spark(mail_stream.read_counts(spark, cfg)) == rows_of_spark(counts)
     assert rows_of_spark(mail_stream.read_trends(spark, cfg)) == rows_of_spark(top)
@@ -102,5 +102,5 @@ def test_replayed_batch_changes_nothing(spark, tmp_store):
     again = [rows_of_spark(f(spark, cfg)) for f in (mail_stream.read_emails, mail_stream.read_counts,
                                                     mail_stream.read_trends, mail_stream.read_sentences)]
     assert again == snapshot
-    emails, counts, top, ks = _batch_reference(spark, ROWS + LATE, 0)
+    emails, counts, top, ks = _batch_result(spark, ROWS + LATE, 0)
     assert snapshot[1] == rows_of_spark(counts)

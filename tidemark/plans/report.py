@@ -72,3 +72,15 @@ def mail_trend_report(spark: SparkSession, tables_dir: str, min_acceleration: in
         tables.read_table(spark, tables_dir, "given_names"),
         tables.read_table(spark, tables_dir, "valence_words"),
         out, ReportParams(min_acceleration=min_acceleration))
+
+
+def mail_trend_report_from_paths(spark: SparkSession, mail_raw: str, stop_words: str, given_names: str,
+                                 valence_words: str, out_dir: str,
+                                 params: ReportParams = ReportParams()) -> DataFrame:
+    """The report from input tables given one path each (Parquet)."""
+    def read(path: str, schema) -> DataFrame:
+        return spark.read.schema(schema).parquet(path)
+
+    return run_report(spark, read(mail_raw, schemas.MAIL_RAW), read(stop_words, schemas.STOP_WORDS),
+                      read(given_names, schemas.GIVEN_NAMES), read(valence_words, schemas.VALENCE_WORDS),
+                      out_dir, params)
