@@ -121,3 +121,28 @@ def test_word_normalisation_matches_python(spark, batch):
                                               tf.normalize_word("w", True).alias("b")).collect()}
     for i, w in enumerate(batch):
         assert got[i] == (model_word(w, False), model_word(w, True)), w
+
+
+page_texts = st.lists(st.sampled_from(["", "ab", "c d", " e", "f ", " ", "\n", "g\th", "ij\n", " k",
+                                       "l—m", "“n", " o ", "p q "]), min_size=1, max_size=6)
+
+
+@settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(page_texts, min_size=40, max_size=40))
+def test_range_pieces_equal_split_of_joined_text(spark, docs):
+    from collections import Counter
+
+    from tidemark.operators.pages import range_pieces
+    page_rows, range_rows = [], []
+    for r, texts in enumerate(docs):
+        doc = f"d{r}"
+        page_rows += [(doc, i, t if t != "" or i % 2 else None) for i, t in enumerate(texts)]
+        range_rows.append((r, doc, 1, 1, len(texts) + 3))
+    pages = spark.createDataFrame(page_rows, "doc string, page_no int, text string")
+    ranges = spark.createDataFrame(range_rows, "range_id long, doc string, base int, page_offset int, n int")
+    got = Counter((r.range_id, r.piece) for r in range_pieces(ranges, pages).collect())
+    want = Counter()
+    for r, texts in enumerate(docs):
+        joined = "".join(texts)
+        want.update((r, p) for p in re.split(r"[\s\x1c-\x1f]+", joined) if p)
+    assert got == want

@@ -57,3 +57,65 @@ def concat_pages(pages: DataFrame, sep: str = "") -> DataFrame:
                                            F.struct("page_no", "text")))).alias("_p"))
     return grouped.select("doc", "pages", F.array_join(F.transform("_p", lambda x: x["text"]), sep)
                           .alias("text"))
+
+
+_SPACE = r"[\s\x1c-\x1f]"
+
+
+def range_pieces(ranges: DataFrame, pages: DataFrame) -> DataFrame:
+    """The white-space-separated pieces of each range's joined text, one row
+    each, without building the text.
+
+    Joining pages with no separator fuses the last piece of a page with the
+    first piece of the next when neither side has white space at the break
+    (and a page with no white space at all bridges its neighbours).  So every
+    piece strictly inside a page is emitted where the page is, and only each
+    page's two edge pieces travel, per range and in page order, to a fold
+    that glues them; empty pages are transparent.
+    """
+    covered = range_pages(ranges, pages).select(
+        "range_id", "page_no", F.coalesce("text", F.lit("")).alias("t"))
+    staged = covered.select(
+        "range_id", "page_no",
+        F.regexp_extract_all("t", F.lit(r"(?U)([^\s\x1c-\x1f]+)"), 1).alias("p"),
+        F.col("t").rlike(r"(?U)^" + _SPACE).alias("lead"),
+        F.col("t").rlike(r"(?U)" + _SPACE + r"\z").alias("trail"),
+        (F.col("t") == "").alias("empty"))
+    n = F.size("p")
+    inner = (staged.select("range_id", "lead", "trail", n.alias("n"),
+                           F.posexplode("p").alias("k", "piece"))
+             .where(~(((F.col("k") == 0) & ~F.col("lead"))
+                      | ((F.col("k") == F.col("n") - 1) & ~F.col("trail"))))
+             .select("range_id", "piece"))
+    edges = staged.select(
+        "range_id", F.struct(
+            "page_no", "empty", "lead", "trail", n.alias("n"),
+            F.when((n > 0) & ~F.col("lead"), F.get("p", 0)).alias("left"),
+            F.when((n > 0) & ~F.col("trail"), F.get("p", n - 1)).alias("right")).alias("e"))
+    per_range = edges.groupBy("range_id").agg(F.sort_array(F.collect_list("e")).alias("es"))
+
+    def step(acc, e):
+        buf, out = acc["buf"], acc["out"]
+        flushed = F.when(buf != "", F.concat(out, F.array(buf))).otherwise(out)
+        bridge = (e["n"] == 1) & ~e["lead"] & ~e["trail"]
+        # Where a page starts with white space the buffer ends; otherwise the
+        # page's first piece extends it and, unless the page is one bridging
+        # piece, completes it.
+        after_left_out = F.when(e["lead"], flushed).otherwise(F.concat(out, F.array(F.concat(buf, e["left"]))))
+        new_out = (F.when(e["empty"], out)
+                   .when(e["n"] == 0, flushed)
+                   .when(bridge, out)
+                   .otherwise(after_left_out))
+        new_buf = (F.when(e["empty"], buf)
+                   .when(e["n"] == 0, F.lit(""))
+                   .when(bridge, F.concat(buf, e["left"]))
+                   .when(e["trail"], F.lit(""))
+                   .otherwise(e["right"]))
+        return F.struct(new_buf.alias("buf"), new_out.alias("out"))
+
+    start = F.struct(F.lit("").alias("buf"), F.array().cast("array<string>").alias("out"))
+    folded = per_range.select("range_id", F.aggregate("es", start, step).alias("s"))
+    glued = folded.select("range_id", F.explode(
+        F.when(F.col("s.buf") != "", F.concat("s.out", F.array("s.buf"))).otherwise(F.col("s.out")))
+        .alias("piece"))
+    return inner.unionByName(glued)

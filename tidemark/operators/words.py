@@ -49,6 +49,14 @@ def cased_words(pages: DataFrame, keys: Sequence[str] = ("doc", "page_no"), text
             .where(F.col("word") != ""))
 
 
+def normalized_pieces(pieces: DataFrame, by: Sequence[str] = (), strip_colon: bool = False,
+                      lower: bool = True) -> DataFrame:
+    """Normalised, non-empty words of a ``piece`` column."""
+    norm = tf.normalize_word if lower else tf.normalize_word_cased
+    return (pieces.select(*by, norm("piece", strip_colon).alias("word"))
+            .where(F.col("word") != ""))
+
+
 def count_words(words: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return words.groupBy(*by, "word").agg(F.count("*").alias("count"))
 

@@ -44,19 +44,20 @@ def non_dictionary_by_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        tables.read_table(spark, tables_dir, "word_list"), by=["doc"])
 
 
-def _range_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return page_ops.range_text(tables.read_table(spark, tables_dir, "page_ranges"),
-                               _pages(spark, tables_dir))
+def _range_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_ops.range_pieces(tables.read_table(spark, tables_dir, "page_ranges"),
+                                 _pages(spark, tables_dir))
 
 
 def range_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts of each range's joined text; words fused at page breaks
-    count as one."""
-    w = words.page_words(_range_texts(spark, tables_dir), keys=["range_id"])
+    count as one.  The text itself is never built (see ``range_pieces``)."""
+    w = words.normalized_pieces(_range_pieces(spark, tables_dir), by=["range_id"])
     return words.count_words(w, by=["range_id"])
 
 
 def range_non_dictionary_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cased = words.cased_words(_range_texts(spark, tables_dir), keys=["range_id"])
+    cased = words.normalized_pieces(_range_pieces(spark, tables_dir), by=["range_id"],
+                                    strip_colon=True, lower=False)
     return words.non_dictionary_counts(cased, tables.read_table(spark, tables_dir, "word_list"),
                                        by=["range_id"])
