@@ -16,6 +16,9 @@ CASES = [
     ("email_sentences", jobs.email_sentences, sql.EMAIL_SENTENCES_SQL),
     ("sentence_scores", jobs.sentence_scores, sql.SENTENCE_SCORES_SQL),
     ("keyword_sentiment", jobs.keyword_sentiment, sql.KEYWORD_SENTIMENT_SQL),
+    ("monthly_sentiment", jobs.monthly_sentiment, sql.MONTHLY_SENTIMENT_SQL),
+    ("sender_keyword_sentiment_20", lambda s, d: jobs.sender_keyword_sentiment(s, d, 20),
+     sql.sender_keyword_sentiment_sql(20)),
 ]
 for t in (20,):
     CASES += [

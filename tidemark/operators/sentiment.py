@@ -121,3 +121,24 @@ def trend_sources(ks: DataFrame, min_tokens: int = 2, max_sentiment: float = -0.
     ranked = rank_globally(per_sender, [F.col("flagged").desc(), F.col("mean_sentiment").asc(),
                                         F.col("sender").asc()], "rank")
     return ranked.select("rank", "sender", "flagged", "sentences", "mean_sentiment")
+
+
+def monthly_sentiment(scored: DataFrame, max_sentiment: float = -0.7) -> DataFrame:
+    """Per month over every scored email sentence: sentences, those with any
+    lexicon word (score not 0), their mean score, and the very negative ones."""
+    return (scored.groupBy("month")
+            .agg(F.count("*").alias("sentences"),
+                 F.count(F.when(F.col("score") != 0, 1)).alias("scored"),
+                 exact_mean("score").alias("mean_score"),
+                 F.count(F.when(F.col("score") <= max_sentiment, 1)).alias("negative")))
+
+
+def sender_keyword_sentiment(ks: DataFrame, max_sentiment: float = -0.7) -> DataFrame:
+    """Per (sender, keyword) over keyword sentences: how often the sender
+    mentions the keyword, in how many months, the mean sentiment and the very
+    negative mentions."""
+    pairs = ks.select("sender", "month", F.explode("tokens").alias("keyword"), "sentiment")
+    return (pairs.groupBy("sender", "keyword")
+            .agg(F.count("*").alias("sentences"), F.count_distinct("month").alias("months"),
+                 exact_mean("sentiment").alias("mean_sentiment"),
+                 F.count(F.when(F.col("sentiment") <= max_sentiment, 1)).alias("negative")))

@@ -11,10 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import cleaning, mail, trends
 from tidemark.sources import tables
-from tidemark.workdir import checkpoint_root
-
-__all__ = ["checkpoint_root", "clean_bodies", "clean_by_year", "emails", "keyword_trends",
-           "raw_mail", "stop_words", "token_counts"]
 
 
 def raw_mail(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark import schemas
-from tidemark.functions.sentiment import Lexicon
+from tidemark.functions.sentiment import Lexicon, with_sentiment
 from tidemark.operators import cleaning, mail, sentiment, trends
 from tidemark.plans import common
 from tidemark.sources import csv_io, stores, tables
@@ -122,3 +122,15 @@ def sentences_by_year_export(spark: SparkSession, tables_dir: str, min_accelerat
     out = out_dir or fresh_dir(spark, "sentences_by_year_export")
     csv_io.write_csv(keyword_sentences(spark, tables_dir, min_acceleration), f"{out}/csv", ["year"])
     return csv_io.read_csv(spark, f"{out}/csv", schemas.KEYWORD_SENTENCES)
+
+
+def monthly_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mood of the whole archive over time: every sentence of every dated
+    email scored, summarised per UTC month."""
+    scored = with_sentiment(sentences(spark, tables_dir), lexicon(spark, tables_dir), "sentence", "score")
+    return sentiment.monthly_sentiment(scored)
+
+
+def sender_keyword_sentiment(spark: SparkSession, tables_dir: str,
+                             min_acceleration: int = 10000) -> DataFrame:
+    return sentiment.sender_keyword_sentiment(keyword_sentences(spark, tables_dir, min_acceleration))

@@ -204,3 +204,21 @@ REPORT_SAMPLE_SQL = report_sample_sql()
 TOP_NEGATIVE_PER_MONTH_SQL = top_negative_per_month_sql()
 MONTHLY_KEYWORD_SENTIMENT_SQL = monthly_keyword_sentiment_sql()
 TREND_SOURCES_SQL = trend_sources_sql()
+
+MONTHLY_SENTIMENT_SQL = f"""WITH {EMAILS_CTE}, {SENTENCES_CTE},
+base AS (SELECT file, month, sentence_no, sentence FROM sentences), {score_ctes('base')}
+SELECT month, count(*) AS sentences, count(*) FILTER (WHERE score <> 0) AS scored,
+       CAST(sum(CAST(score AS DECIMAL(28, 4))) AS DOUBLE) / count(score) AS mean_score,
+       count(*) FILTER (WHERE score <= -0.7) AS negative
+FROM sc_out GROUP BY month"""
+
+
+def sender_keyword_sentiment_sql(min_acceleration: int = 10000) -> str:
+    return f"""WITH {keyword_sentences_ctes(min_acceleration)},
+pairs AS (SELECT sender, month, unnest(tokens) AS keyword, sentiment FROM ks)
+SELECT sender, keyword, count(*) AS sentences, count(DISTINCT month) AS months, {_MEAN} AS mean_sentiment,
+       count(*) FILTER (WHERE sentiment <= -0.7) AS negative
+FROM pairs GROUP BY sender, keyword"""
+
+
+SENDER_KEYWORD_SENTIMENT_SQL = sender_keyword_sentiment_sql()
