@@ -43,6 +43,8 @@ LATE = [
     ("m/1.", ROWS[0][1] + " "),
     ("m/9.", _msg("Wed, 3 Oct 2001 10:00:00 -0700", "merger audit merger fraud loss. Not good.")),
     ("m/10.", _msg("Sat, 1 Sep 2001 10:00:00 -0700", "audit audit audit memo.")),
+    # A smaller copy of m/3 dated a month later: the file moves from September to October.
+    ("m/3.", _msg("Tue, 2 Oct 2001 09:00:00 -0700", "merger audit memo, moved.")),
 ]
 
 

@@ -68,7 +68,8 @@ KEYWORD_SENTENCES = _struct(("year", IntegerType()), ("month", S),
 MONTH_TOKEN_COUNTS = _struct(("month", S), ("token", S), ("freq", LongType()))
 EMAIL_STATE = _struct(("file", S), ("message", S), ("sender", S), ("recipient", S),
                       ("date_time", TimestampType()), ("subject", S), ("body", S),
-                      ("bucket", IntegerType()))
+                      ("month", S), ("bucket", IntegerType()))
+MONTH_KEYWORDS = _struct(("month", S), ("tokens", ArrayType(S)))
 COUNT_LOG = _struct(("month", S), ("token", S), ("freq", LongType()), ("applied_batch", LongType()))
 QUARANTINE = _struct(("file", S), ("reason", S), ("message", S))
 DISTINCT_YEARS = _struct(("year", IntegerType()), ("in_range", BooleanType()),

@@ -5,22 +5,27 @@
 folder:
 
 ``emails``     the emails table keyed by file (plus the raw message that won),
-               partitioned by a hash bucket of the file name;
+               partitioned by UTC send month and a hash bucket of the file;
 ``counts``     (month, token, freq) of the kept 1999-2001 cleaned mail,
                partitioned by month;
 ``trends``     the yearly keyword trends, partitioned by year;
-``sentences``  the keyword sentences, partitioned by year.
-
-Per batch only what the batch touches is rewritten: the buckets of its files,
-the months whose counts change (from the emails whose winning message changed:
-the old version's tokens are taken off and the new version's added), and the
-years of those months.  A file that arrives again keeps its smallest raw
-message, whichever batch brings it.
+``keywords``   the month keywords the stored sentences were built with;
+``sentences``  the keyword sentences, partitioned by year and month.
+
+Per batch only what the batch touches is rewritten: the (month, bucket)
+partitions of its files; the months whose counts change (from the emails
+whose winning message changed: the old version's tokens are taken off and
+the new version's added) and the trend years of those months; the sentence
+months whose keywords changed, rebuilt from those months' email partitions;
+and the sentence months whose emails changed, updated by dropping the
+changed files' sentences and adding the new versions'.  A file that arrives
+again keeps its smallest raw message, whichever batch brings it.
 
 Exactly once: the stream's checkpoint records which files each batch read,
 and every step of :func:`apply_batch` is idempotent (a minimum per file, and
-counts recomputed from the stored tables and the batch), so a batch re-run
-after a failure gives the same tables.  Merged partitions are checkpointed
+counts recomputed from the stored tables and the batch; the keyword table is
+written last, so a replay still sees which months need rebuilding), so a
+batch re-run after a failure gives the same tables.  Merged partitions are checkpointed
 before they overwrite their own source partitions, so no plan reads a path
 it is replacing.
 """
@@ -76,29 +81,29 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, column: str,
-                          touched: list, schema, cluster: bool = True) -> None:
+def _partition_path(path: str, columns: list[str], values: tuple) -> str:
+    parts = [f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(columns, values)]
+    return "/".join([path.rstrip("/")] + parts)
+
+
+def _overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, columns: list[str],
+                          touched: list[tuple], schema, cluster: bool = True) -> None:
     """Replace exactly the ``touched`` partitions of ``path`` with ``df``'s rows.
 
     ``df`` must not read ``path`` (checkpoint it first).  A touched partition
     that receives no rows is replaced by an empty one.  With ``cluster`` rows
-    are clustered by the partition column first, so each partition is written
+    are clustered by the partition columns first, so each partition is written
     as one file; that is for the state tables whose partitions stay a bounded
-    size (a bucket of files, a month of counts, a year of trends).
+    size (a bucket of a month's files, a month of counts, a year of trends).
     """
-    written = {r[0] for r in df.select(column).distinct().collect()}
-    out = df.repartition(column) if cluster else df
+    written = {tuple(r) for r in df.select(*columns).distinct().collect()}
+    out = df.repartition(*columns) if cluster else df
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
-    empty = spark.createDataFrame([], schema).drop(column)
-    for value in touched:
-        if value not in written:
-            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
-
-
-def _months(emails: DataFrame) -> set:
-    """Distinct UTC send months of a batch's changed emails (a small set)."""
-    return {r[0] for r in emails.select(mf.calendar_month("date_time")).distinct().collect()}
+     .partitionBy(*columns).parquet(path))
+    empty = spark.createDataFrame([], schema).drop(*columns)
+    for values in touched:
+        if tuple(values) not in written:
+            empty.write.mode("overwrite").parquet(_partition_path(path, columns, tuple(values)))
 
 
 def _tokens_of(emails: DataFrame, stop: list[str], lo: int, hi: int) -> DataFrame:
@@ -113,8 +118,10 @@ def _diff(spark: SparkSession, raw: DataFrame, stored: DataFrame) -> tuple[DataF
                .groupBy("file").agg(F.min("message").alias("message")))
     changed = (winners.join(before.select("file", "message"), ["file", "message"], "left_anti")
                .join(raw.select("file", "message", "bucket"), ["file", "message"]))
-    new_rows = mail.to_emails(mail.parse_headers(changed, carry=("message", "bucket")),
-                              carry=("message", "bucket")).select(*EMAIL_STATE.fieldNames())
+    new_rows = (mail.to_emails(mail.parse_headers(changed, carry=("message", "bucket")),
+                               carry=("message", "bucket"))
+                .withColumn("month", mf.calendar_month("date_time"))
+                .select(*EMAIL_STATE.fieldNames()))
     old_rows = before.join(changed.select("file"), "file", "left_semi")
     return new_rows, old_rows
 
@@ -149,13 +156,21 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, cfg: MailS
     if new_rows.isEmpty():
         return
 
-    buckets = sorted(r[0] for r in new_rows.select("bucket").distinct().collect())
+    # The partitions to rewrite: where the replaced rows lie and where the new
+    # rows go (a new version can move a file to another month).
+    parts = (new_rows.select("month", "bucket").unionByName(old_rows.select("month", "bucket"))
+             .distinct()).checkpoint(eager=True)
+    touched = [tuple(r) for r in parts.collect()]
+    buckets = sorted({b for _, b in touched})
     stored = _read(spark, email_path, EMAIL_STATE).where(F.col("bucket").isin(buckets))
-    kept = stored.join(new_rows.select("file"), "file", "left_anti")
+    in_parts = stored["month"].eqNullSafe(parts["month"]) & (stored["bucket"] == parts["bucket"])
+    kept = (stored.join(F.broadcast(parts), in_parts, "left_semi")
+            .join(new_rows.select("file"), "file", "left_anti"))
     merged = kept.unionByName(new_rows).checkpoint(eager=True)
-    _overwrite_partitions(spark, merged, email_path, "bucket", buckets, EMAIL_STATE)
+    _overwrite_partitions(spark, merged, email_path, ["month", "bucket"], touched, EMAIL_STATE)
 
-    changed_years = {int(m[:4]) for m in _months(new_rows.unionByName(old_rows)) if m is not None}
+    email_months = sorted({m for m, _ in touched if m is not None and cfg.lo <= int(m[:4]) <= cfg.hi})
+    trend_years: list[int] = []
     if any(t in cfg.maintain for t in ("counts", "trends", "sentences")):
         delta = (_tokens_of(old_rows, cfg.stop, cfg.lo, cfg.hi).withColumn("d", F.lit(-1))
                  .unionByName(_tokens_of(new_rows, cfg.stop, cfg.lo, cfg.hi).withColumn("d", F.lit(1)))
@@ -173,31 +188,61 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, cfg: MailS
                       .groupBy("month", "token").agg(F.sum("freq").alias("freq"))
                       .where(F.col("freq") > 0)
                       .withColumn("applied_batch", F.lit(batch_id).cast("long"))).checkpoint(eager=True)
-            _overwrite_partitions(spark, summed, count_path, "month", pending, COUNT_LOG)
+            _overwrite_partitions(spark, summed, count_path, ["month"], [(m,) for m in pending], COUNT_LOG)
         trend_years = sorted({int(m[:4]) for m in months})
         if trend_years and ("trends" in cfg.maintain or "sentences" in cfg.maintain):
             counts = _read(spark, count_path, COUNT_LOG).select("month", "token", "freq")
             year_counts = counts.where(F.substring("month", 1, 4).cast("int").isin(trend_years))
             fresh = trends.keyword_trends(year_counts, cfg.top_n).checkpoint(eager=True)
-            _overwrite_partitions(spark, fresh, cfg.path("trends"), "year", trend_years, schemas.TRENDS)
-        changed_years |= set(trend_years)
+            _overwrite_partitions(spark, fresh, cfg.path("trends"), ["year"], [(y,) for y in trend_years],
+                                  schemas.TRENDS)
 
     if "sentences" in cfg.maintain and cfg.lexicon is not None:
-        years = sorted(y for y in changed_years if cfg.lo <= y <= cfg.hi)
-        if years:
-            refresh_sentences(spark, cfg, years)
-
-
-def refresh_sentences(spark: SparkSession, cfg: MailStreamConfig, years: list[int]) -> None:
-    """Recompute the keyword sentences of ``years`` from the stored tables."""
-    trend_rows = _read(spark, cfg.path("trends"), schemas.TRENDS).where(F.col("year").isin(years))
-    keywords = trends.month_keywords(trend_rows, cfg.min_acceleration)
-    emails = _read(spark, cfg.path("emails"), EMAIL_STATE).drop("message", "bucket")
-    bodies = mail.month_bodies(emails).where(F.substring("month", 1, 4).cast("int").isin(years))
-    ks = sentiment.keyword_sentiment(sentiment.email_sentences(bodies), keywords, cfg.lexicon)
-    # A year of keyword sentences can be large, so it is written by many tasks.
-    _overwrite_partitions(spark, ks.checkpoint(eager=True), cfg.path("sentences"), "year", years,
-                          schemas.KEYWORD_SENTENCES, cluster=False)
+        refresh_sentences(spark, cfg, trend_years, email_months, new_rows, old_rows)
+
+
+def refresh_sentences(spark: SparkSession, cfg: MailStreamConfig, trend_years: list[int],
+                      email_months: list[str], new_rows: DataFrame, old_rows: DataFrame) -> None:
+    """Bring the keyword sentences up to date after one batch.
+
+    Months whose keyword list changed are rebuilt from their email
+    partitions; months where only emails changed keep their other sentences
+    and swap the changed files' sentences for the new versions'.
+    """
+    kw_path = cfg.path("keywords")
+    old_kw = _read(spark, kw_path, schemas.MONTH_KEYWORDS)
+    in_years = F.substring("month", 1, 4).cast("int").isin(trend_years)
+    trend_rows = _read(spark, cfg.path("trends"), schemas.TRENDS).where(F.col("year").isin(trend_years))
+    keywords = (old_kw.where(~in_years)
+                .unionByName(trends.month_keywords(trend_rows, cfg.min_acceleration))).checkpoint(eager=True)
+    o, n = old_kw.alias("o"), keywords.alias("n")
+    differs = (o.join(n, F.col("o.month") == F.col("n.month"), "full_outer")
+               .where(~F.col("o.tokens").eqNullSafe(F.col("n.tokens")))
+               .select(F.coalesce("o.month", "n.month").alias("month")))
+    rebuilt = sorted(r[0] for r in differs.collect())
+    updated = [m for m in email_months if m not in set(rebuilt)]
+    if not rebuilt and not updated:
+        return
+    emails = _read(spark, cfg.path("emails"), EMAIL_STATE)
+
+    def keyword_sentences(mail_rows: DataFrame) -> DataFrame:
+        bodies = mail.month_bodies(mail_rows.drop("message", "bucket", "month"))
+        return sentiment.keyword_sentiment(sentiment.email_sentences(bodies), keywords, cfg.lexicon)
+
+    parts = [keyword_sentences(emails.where(F.col("month").isin(rebuilt)))]
+    if updated:
+        changed_files = new_rows.select("file").unionByName(old_rows.select("file")).distinct()
+        current = (_read(spark, cfg.path("sentences"), schemas.KEYWORD_SENTENCES)
+                   .where(F.col("month").isin(updated)).join(changed_files, "file", "left_anti"))
+        parts += [current, keyword_sentences(new_rows.where(F.col("month").isin(updated)))]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    touched = [(int(m[:4]), m) for m in rebuilt + updated]
+    # A month of keyword sentences can be large, so it is written by many tasks.
+    _overwrite_partitions(spark, result.checkpoint(eager=True), cfg.path("sentences"), ["year", "month"],
+                          touched, schemas.KEYWORD_SENTENCES, cluster=False)
+    keywords.write.mode("overwrite").parquet(kw_path)
 
 
 def start(spark: SparkSession, source_dir: str, checkpoint_dir: str, cfg: MailStreamConfig,
