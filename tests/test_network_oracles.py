@@ -61,3 +61,14 @@ def test_components_match_union_find(spark, scale):
     got = {r.address: (r.component, r.size) for r in network.sender_components(spark, folder).collect()}
     assert got == want
     assert len(got) > 0
+
+
+def test_components_on_a_long_chain_and_small_groups(spark):
+    """A chain of 300 made-up addresses in scrambled order, plus small groups."""
+    names = [f"n{(i * 7919) % 1000:04d}@x.org" for i in range(300)]
+    edges = [(names[i], names[i + 1]) for i in range(299)]
+    edges += [("b@y.org", "a@y.org"), ("c@y.org", "b@y.org"), ("z@z.org", "z@z.org")]
+    from tidemark.operators.network import connected_components
+    df = spark.createDataFrame([(a, b, 1) for a, b in edges], "src string, dst string, emails long")
+    got = {r.address: (r.component, r.size) for r in connected_components(df).collect()}
+    assert got == _components_by_union_find(edges)

@@ -2,10 +2,10 @@
 
 Edges are counted with ``groupBy(src, dst)``; a sender who writes a tenth of
 all mail spreads over as many keys as it has recipients, and repeated pairs
-are combined on the map side.  Connected components use iterative minimum
-label propagation: each round sends labels only from the nodes whose label
-changed in the previous round, and every round's labels are checkpointed so
-lineage stays short and a lost executor costs at most one round.
+are combined on the map side.  Connected components alternate large-star and
+small-star steps, so the number of rounds grows with the logarithm of the
+graph size rather than its diameter; every round's edge set is checkpointed
+so lineage stays short and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -65,38 +65,53 @@ def flagged_neighbours(edge_table: DataFrame, flagged_addresses: DataFrame) -> D
     return out_rows.unionByName(in_rows)
 
 
-def connected_components(edge_table: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _symmetric(pairs: DataFrame) -> DataFrame:
+    """Both orientations of undirected edges ``(a, b)``, self pairs dropped."""
+    return (pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            .where(F.col("a") != F.col("b")).distinct())
+
+
+def _large_star(adj: DataFrame) -> DataFrame:
+    """Connect every neighbour larger than a node to the smallest member of
+    that node's closed neighbourhood."""
+    low = adj.groupBy("a").agg(F.min("b").alias("mb")).select("a", F.least("a", "mb").alias("m"))
+    return _symmetric(adj.join(low, "a").where(F.col("b") > F.col("a"))
+                      .select(F.col("b").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(adj: DataFrame) -> DataFrame:
+    """Connect a node and its smaller neighbours to the smallest of them."""
+    smaller = adj.where(F.col("b") < F.col("a"))
+    low = smaller.groupBy("a").agg(F.min("b").alias("m"))
+    spokes = smaller.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    centre = low.select("a", F.col("m").alias("b"))
+    return _symmetric(spokes.unionByName(centre))
+
+
+def connected_components(edge_table: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Each address with the smallest address of its component and its size.
 
-    Direction is ignored.  Labels start as the node itself; each round a node
-    takes the smallest label among its neighbours whose label just changed,
-    until no label changes.
+    Direction is ignored.  Alternating large-star and small-star steps (Kiveris
+    et al., Connected Components in MapReduce and Beyond, SoCC 2014) turn
+    every component into a star around its smallest node in O(log^2 n)
+    rounds, whatever the graph's diameter.  Each round is a few aggregates and
+    joins keyed by node; the edge set is checkpointed every round.
     """
-    spark = edge_table.sparkSession
-    checkpoint_root(spark)
-    both = (edge_table.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-            .unionByName(edge_table.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-            .where(F.col("a") != F.col("b")).distinct())
-    # Not pre-partitioned by node: each round's join then shuffles, which lets
-    # adaptive execution split the partition of a node with a huge neighbour
-    # list across tasks.
-    adjacency = both.checkpoint(eager=True)
+    checkpoint_root(edge_table.sparkSession)
     nodes = (edge_table.select(F.col("src").alias("node"))
              .unionByName(edge_table.select(F.col("dst").alias("node"))).distinct())
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    frontier = labels
+    adj = _symmetric(edge_table.select(F.col("src").alias("a"), F.col("dst").alias("b"))).checkpoint(eager=True)
     for _ in range(max_rounds):
-        offers = (adjacency.join(frontier, adjacency["a"] == frontier["node"])
-                  .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("offer")))
-        improved = (offers.join(labels, "node").where(F.col("offer") < F.col("label"))
-                    .select("node", F.col("offer").alias("label"))).checkpoint(eager=True)
-        if improved.isEmpty():
+        nxt = _small_star(_large_star(adj)).checkpoint(eager=True)
+        if nxt.exceptAll(adj).isEmpty() and adj.exceptAll(nxt).isEmpty():
             break
-        labels = (labels.join(improved.withColumnRenamed("label", "new"), "node", "left")
-                  .select("node", F.coalesce("new", "label").alias("label"))).checkpoint(eager=True)
-        frontier = improved
+        adj = nxt
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    # Settled: every component is a star around its smallest node.
+    centre = adj.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
+    labels = (nodes.join(centre, "node", "left")
+              .select("node", F.least(F.col("node"), F.coalesce("m", "node")).alias("label")))
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return (labels.join(sizes, "label")
             .select(F.col("node").alias("address"), F.col("label").alias("component"), "size"))
