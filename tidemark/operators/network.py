@@ -103,7 +103,10 @@ def connected_components(edge_table: DataFrame, max_rounds: int = 200) -> DataFr
     adj = _symmetric(edge_table.select(F.col("src").alias("a"), F.col("dst").alias("b"))).checkpoint(eager=True)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(adj)).checkpoint(eager=True)
-        if nxt.exceptAll(adj).isEmpty() and adj.exceptAll(nxt).isEmpty():
+        moved = (nxt.withColumn("_new", F.lit(True))
+                 .join(adj.withColumn("_old", F.lit(True)), ["a", "b"], "full_outer")
+                 .where(F.col("_new").isNull() | F.col("_old").isNull()))
+        if moved.isEmpty():
             break
         adj = nxt
     else:
