@@ -43,3 +43,14 @@ def test_phase_counts_join_on_month(spark):
 def test_edges_have_no_python(spark):
     p = plan(network.sender_edges(spark, tables_dir("sf0.001")))
     assert "PythonUDF" not in p and "BatchEvalPython" not in p
+
+
+def test_scoring_keeps_token_arrays_in_their_own_projections(spark):
+    """The token arrays are computed once per sentence, not inside each
+    per-token lambda, so scoring stays linear in sentence length."""
+    from tidemark.functions.sentiment import Lexicon, with_sentiment
+    lex = Lexicon({"good": 1.9}, frozenset({"very"}), frozenset(), frozenset({"not"}))
+    df = spark.createDataFrame([("a good day",)], "sentence string")
+    optimized = with_sentiment(df, lex)._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("split(") == 1
+    assert optimized.count("Project [") >= 4
