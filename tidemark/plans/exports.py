@@ -29,5 +29,6 @@ def read_raw_mail_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
 def read_month_bodies_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """month_bodies stored as CSV partitioned by month and read back whole."""
     out = out_dir or fresh_dir(spark, "month_bodies_csv")
-    csv_io.write_csv(mail.month_bodies(common.emails(spark, tables_dir)), f"{out}/month_bodies", ["month"])
+    csv_io.write_csv(mail.month_bodies(common.emails(spark, tables_dir)), f"{out}/month_bodies", ["month"],
+                     cluster_by=["file"])
     return csv_io.read_csv(spark, f"{out}/month_bodies", schemas.MONTH_BODIES)

@@ -24,7 +24,7 @@ def extract_emails(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     emails = common.emails(spark, tables_dir)
     stores.write_table(emails, f"{out}/emails")
     stored = stores.read_table(spark, f"{out}/emails", schemas.EMAILS)
-    stores.write_table(mail.month_bodies(stored, tz), f"{out}/month_bodies", ["month"])
+    stores.write_table(mail.month_bodies(stored, tz), f"{out}/month_bodies", ["month"], cluster_by=["file"])
     return stored
 
 
@@ -36,7 +36,7 @@ def month_bodies(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """
     out = out_dir or fresh_dir(spark, "month_bodies")
     stores.write_table(mail.month_bodies(common.emails(spark, tables_dir), tz),
-                       f"{out}/month_bodies", ["month"])
+                       f"{out}/month_bodies", ["month"], cluster_by=["file"])
     stored = stores.read_table(spark, f"{out}/month_bodies", schemas.MONTH_BODIES)
     return stored.select("file", "month", "sender", "recipient", "body")
 

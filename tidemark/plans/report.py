@@ -38,7 +38,7 @@ def run_report(spark: SparkSession, raw: DataFrame, stop_words: DataFrame, given
     keyword sentences and the report under ``out``; returns the report."""
     stores.write_table(mail.extract_emails(raw), f"{out}/emails")
     emails = stores.read_table(spark, f"{out}/emails", schemas.EMAILS)
-    stores.write_table(mail.month_bodies(emails), f"{out}/month_bodies", ["month"])
+    stores.write_table(mail.month_bodies(emails), f"{out}/month_bodies", ["month"], cluster_by=["file"])
     month_bodies = stores.read_table(spark, f"{out}/month_bodies", schemas.MONTH_BODIES)
 
     stop = cleaning.collect_vocabulary(cleaning.stopword_set(stop_words, given_names))

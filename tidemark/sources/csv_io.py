@@ -58,13 +58,18 @@ def _array_columns(schema: StructType) -> list[str]:
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-              mode: str = "overwrite", files: int | None = None) -> None:
+              mode: str = "overwrite", files: int | None = None,
+              cluster_by: Sequence[str] = ()) -> None:
     """Store ``df`` as CSV with a header; arrays become JSON text.
 
     With ``files``, rows are first spread round-robin over that many tasks, so
-    each partition folder holds up to that many part files.
+    each partition folder holds up to that many part files.  With
+    ``cluster_by``, rows are range-partitioned by the partition columns and
+    those keys first (see ``stores.write_table``).
     """
     out = df.repartition(files) if files else df
+    if cluster_by:
+        out = out.repartitionByRange(*partition_by, *cluster_by)
     for c in _array_columns(df.schema):
         out = out.withColumn(c, F.to_json(c))
     writer = out.write.mode(mode)

@@ -16,14 +16,19 @@ from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "overwrite") -> None:
+                mode: str = "overwrite", cluster_by: Sequence[str] = ()) -> None:
     """Store ``df`` as Parquet; with ``partition_by``, one folder per value.
 
-    No shuffle is added for the layout: each task sorts its own rows by the
-    partition columns and writes one file per partition value it holds, so a
-    large partition value is still written by many tasks in parallel.  The
+    By default no shuffle is added for the layout: each task writes one file
+    per partition value it holds.  With ``cluster_by`` the rows are first
+    range-partitioned by the partition columns and those keys, so each task
+    holds a contiguous slice and writes to one or two folders, while a large
+    partition value still spreads over many tasks; that keeps the file count
+    near the task count when there are many partition values (months).  The
     overwrite is dynamic.
     """
+    if cluster_by:
+        df = df.repartitionByRange(*partition_by, *cluster_by)
     writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
