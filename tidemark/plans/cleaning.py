@@ -15,23 +15,28 @@ from tidemark.workdir import fresh_dir
 
 
 def stopword_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct stop set: stop-list words as stored plus lower-cased given names."""
     return cleaning.stopword_set(tables.read_table(spark, tables_dir, "stop_words"),
                                  tables.read_table(spark, tables_dir, "given_names"))
 
 
 def normalized_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bodies with everything but ASCII letters and white space deleted, lower-cased."""
     return cleaning.normalized_bodies(common.emails(spark, tables_dir))
 
 
 def clean_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned body, UTC send date and year of every email (single-space split)."""
     return common.clean_bodies(spark, tables_dir)
 
 
 def clean_bodies_whitespace_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As ``clean_bodies`` but splitting on any ASCII white space."""
     return common.clean_bodies(spark, tables_dir, split_on="whitespace")
 
 
 def distinct_years(spark: SparkSession, tables_dir: str, lo: int = 1999, hi: int = 2001) -> DataFrame:
+    """Each send year (NULL included) with its email count and whether it is kept."""
     return cleaning.distinct_years(common.clean_bodies(spark, tables_dir), lo, hi)
 
 
@@ -41,6 +46,7 @@ def write_clean_by_year(clean: DataFrame, path: str, lo: int = 1999, hi: int = 2
 
 
 def read_clean_by_year(spark: SparkSession, path: str) -> DataFrame:
+    """Read a year-partitioned store of cleaned bodies."""
     return (stores.read_table(spark, path, schemas.CLEAN_BY_YEAR)
             .select("file", "date", "year", "cleaned_body"))
 

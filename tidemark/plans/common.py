@@ -14,10 +14,12 @@ from tidemark.sources import tables
 
 
 def raw_mail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw archive table."""
     return tables.read_mail_raw(spark, tables_dir)
 
 
 def emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed email per file, parsed from the raw archive."""
     return mail.extract_emails(raw_mail(spark, tables_dir))
 
 
@@ -29,17 +31,21 @@ def stop_words(spark: SparkSession, tables_dir: str) -> list[str]:
 
 
 def clean_bodies(spark: SparkSession, tables_dir: str, split_on: str = "space") -> DataFrame:
+    """Cleaned bodies of every email, with send date and year."""
     return cleaning.clean_bodies(emails(spark, tables_dir), stop_words(spark, tables_dir),
                                  split_on=split_on)
 
 
 def clean_by_year(spark: SparkSession, tables_dir: str, lo: int = 1999, hi: int = 2001) -> DataFrame:
+    """Cleaned bodies of the kept years."""
     return cleaning.clean_by_year(clean_bodies(spark, tables_dir), lo, hi)
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences per (month, token) of the kept cleaned mail."""
     return trends.monthly_token_counts(trends.monthly_tokens(clean_by_year(spark, tables_dir)))
 
 
 def keyword_trends(spark: SparkSession, tables_dir: str, top_n: int = 100) -> DataFrame:
+    """Per year the top rising (month, token) rows."""
     return trends.keyword_trends(token_counts(spark, tables_dir), top_n)

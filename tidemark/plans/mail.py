@@ -52,10 +52,12 @@ def strict_header_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_raw_mail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One raw row per file: its smallest non-NULL message."""
     return mail.dedupe_raw_mail(common.raw_mail(spark, tables_dir))
 
 
 def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identical kept messages held by two or more files, with those files."""
     return mail.duplicate_messages(mail.dedupe_raw_mail(common.raw_mail(spark, tables_dir)))
 
 
@@ -70,10 +72,12 @@ def mail_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def display_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw sender or recipient field with its display name."""
     return mail.display_names(mail.parse_headers(common.raw_mail(spark, tables_dir)))
 
 
 def mail_calendar_keys(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
+    """Date, year and month of each send time in the zone ``tz``."""
     return mail.calendar_keys(common.emails(spark, tables_dir), tz)
 
 

@@ -11,14 +11,17 @@ from tidemark.plans import sentiment as sentiment_jobs
 
 
 def strict_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strictly parsed headers, one row per file."""
     return mail.strict_parse_headers(mail.dedupe_raw_mail(common.raw_mail(spark, tables_dir)))
 
 
 def sender_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted sender-to-recipient edges with their first and last month."""
     return network.edges(strict_headers(spark, tables_dir))
 
 
 def sender_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per address: distinct contacts each way and mail sent and received."""
     return network.degrees(sender_edges(spark, tables_dir))
 
 
@@ -34,4 +37,5 @@ def flagged_sender_neighbours(spark: SparkSession, tables_dir: str, min_accelera
 
 
 def sender_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected groups of addresses, labelled by their smallest address."""
     return network.connected_components(sender_edges(spark, tables_dir))

@@ -10,6 +10,7 @@ from tidemark.workdir import fresh_dir
 
 
 def range_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per requested range and existing page it covers."""
     return pages.range_pages(tables.read_table(spark, tables_dir, "page_ranges"),
                              tables.read_table(spark, tables_dir, "book_pages"))
 
@@ -28,4 +29,5 @@ def page_range_text(spark: SparkSession, tables_dir: str, sep: str = "",
 
 
 def concat_pages(spark: SparkSession, tables_dir: str, sep: str = "") -> DataFrame:
+    """Each document's page texts joined in page order with ``sep``."""
     return pages.concat_pages(tables.read_table(spark, tables_dir, "book_pages"), sep)

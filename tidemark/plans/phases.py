@@ -16,6 +16,7 @@ def _phases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def phase_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and shares per phase of the event."""
     return phases.phase_trends(common.token_counts(spark, tables_dir), _phases(spark, tables_dir))
 
 
@@ -29,6 +30,7 @@ def phase_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def phase_keyword_sentiment(spark: SparkSession, tables_dir: str,
                             min_acceleration: int = 10000) -> DataFrame:
+    """Mean keyword-sentence sentiment per phase and keyword."""
     pairs = sentiment.keyword_sentence_pairs(
         sentiment_jobs.keyword_sentences(spark, tables_dir, min_acceleration))
     return phases.phase_keyword_sentiment(pairs, _phases(spark, tables_dir))

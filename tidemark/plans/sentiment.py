@@ -14,10 +14,12 @@ from tidemark.workdir import checkpoint_root, fresh_dir
 
 
 def lexicon(spark: SparkSession, tables_dir: str) -> Lexicon:
+    """The sentiment lexicon, gathered after a size check."""
     return Lexicon.from_table(tables.read_table(spark, tables_dir, "valence_words"))
 
 
 def sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentences of every dated, non-blank email body."""
     return sentiment.email_sentences(mail.month_bodies(common.emails(spark, tables_dir)))
 
 
@@ -39,18 +41,22 @@ def keyword_sentences(spark: SparkSession, tables_dir: str, min_acceleration: in
 
 
 def email_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentences of every dated, non-blank email body, numbered per email."""
     return sentences(spark, tables_dir)
 
 
 def sentence_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lexicon sentiment score of every email sentence."""
     return sentiment.sentence_scores(sentences(spark, tables_dir), lexicon(spark, tables_dir))
 
 
 def write_keyword_sentences(ks: DataFrame, path: str) -> None:
+    """Store keyword sentences partitioned by year."""
     stores.write_table(ks, path, ["year"])
 
 
 def read_keyword_sentences(spark: SparkSession, path: str) -> DataFrame:
+    """Read a year-partitioned store of keyword sentences."""
     return stores.read_table(spark, path, schemas.KEYWORD_SENTENCES).select(
         *schemas.KEYWORD_SENTENCES.fieldNames())
 
@@ -65,11 +71,13 @@ def keyword_sentiment(spark: SparkSession, tables_dir: str, min_acceleration: in
 
 def whole_word_keyword_sentiment(spark: SparkSession, tables_dir: str,
                                  min_acceleration: int = 10000) -> DataFrame:
+    """Keyword sentences where keywords match only as whole words."""
     return keyword_sentences(spark, tables_dir, min_acceleration, whole_word=True)
 
 
 def keyword_sentence_pairs(spark: SparkSession, tables_dir: str,
                            min_acceleration: int = 10000) -> DataFrame:
+    """One row per keyword sentence and matched keyword."""
     return sentiment.keyword_sentence_pairs(keyword_sentences(spark, tables_dir, min_acceleration))
 
 
@@ -91,28 +99,33 @@ def negative_report(spark: SparkSession, tables_dir: str, year: int = 2001, min_
 
 
 def report_schema() -> StructType:
+    """Declared schema of the negative report."""
     fields = {f.name: f for f in schemas.KEYWORD_SENTENCES.fields}
     return StructType([fields[c] for c in sentiment.REPORT_COLUMNS])
 
 
 def report_sample(spark: SparkSession, tables_dir: str, n: int = 5,
                   min_acceleration: int = 10000) -> DataFrame:
+    """The first ``n`` rows of the negative report in a fixed order."""
     report = sentiment.negative_report(keyword_sentences(spark, tables_dir, min_acceleration))
     return sentiment.report_sample(report, n)
 
 
 def top_negative_per_month(spark: SparkSession, tables_dir: str, k: int = 10,
                            min_acceleration: int = 10000) -> DataFrame:
+    """Per month the ``k`` most negative keyword sentences."""
     return sentiment.top_negative_per_month(keyword_sentences(spark, tables_dir, min_acceleration), k)
 
 
 def monthly_keyword_sentiment(spark: SparkSession, tables_dir: str,
                               min_acceleration: int = 10000) -> DataFrame:
+    """Sentences, mean sentiment and very negative ones per month and keyword."""
     pairs = sentiment.keyword_sentence_pairs(keyword_sentences(spark, tables_dir, min_acceleration))
     return sentiment.monthly_keyword_sentiment(pairs)
 
 
 def trend_sources(spark: SparkSession, tables_dir: str, min_acceleration: int = 10000) -> DataFrame:
+    """Senders of flagged keyword sentences, ranked."""
     return sentiment.trend_sources(keyword_sentences(spark, tables_dir, min_acceleration))
 
 
@@ -133,4 +146,5 @@ def monthly_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sender_keyword_sentiment(spark: SparkSession, tables_dir: str,
                              min_acceleration: int = 10000) -> DataFrame:
+    """Per sender and keyword: mentions, months, mean and negative mentions."""
     return sentiment.sender_keyword_sentiment(keyword_sentences(spark, tables_dir, min_acceleration))

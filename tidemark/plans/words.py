@@ -15,6 +15,7 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_words(spark: SparkSession, tables_dir: str, strip_colon: bool = False) -> DataFrame:
+    """Every normalised word of every page, with its position."""
     return words.page_words(_pages(spark, tables_dir), strip_colon)
 
 
@@ -27,6 +28,7 @@ def word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
 
 def word_count_by_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised word counts per document."""
     return words.count_words(words.page_words(_pages(spark, tables_dir)), by=["doc"])
 
 
@@ -40,6 +42,7 @@ def non_dictionary_count(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def non_dictionary_by_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts per document of words the dictionary does not accept."""
     return words.non_dictionary_counts(words.cased_words(_pages(spark, tables_dir)),
                                        tables.read_table(spark, tables_dir, "word_list"), by=["doc"])
 
@@ -57,6 +60,7 @@ def range_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def range_non_dictionary_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts per range of words the dictionary does not accept."""
     cased = words.normalized_pieces(_range_pieces(spark, tables_dir), by=["range_id"],
                                     strip_colon=True, lower=False)
     return words.non_dictionary_counts(cased, tables.read_table(spark, tables_dir, "word_list"),

@@ -268,18 +268,22 @@ def run_available(spark: SparkSession, source_dir: str, checkpoint_dir: str, cfg
 
 
 def read_emails(spark: SparkSession, cfg: MailStreamConfig) -> DataFrame:
+    """The maintained emails table."""
     return _read(spark, cfg.path("emails"), EMAIL_STATE).select(*mail.EMAIL_COLUMNS)
 
 
 def read_counts(spark: SparkSession, cfg: MailStreamConfig) -> DataFrame:
+    """The maintained (month, token, freq) counts."""
     return (_read(spark, cfg.path("counts"), COUNT_LOG).where(F.col("freq") > 0)
             .select("month", "token", "freq"))
 
 
 def read_trends(spark: SparkSession, cfg: MailStreamConfig) -> DataFrame:
+    """The maintained yearly trends."""
     return _read(spark, cfg.path("trends"), schemas.TRENDS).select(*schemas.TRENDS.fieldNames())
 
 
 def read_sentences(spark: SparkSession, cfg: MailStreamConfig) -> DataFrame:
+    """The maintained keyword sentences."""
     return _read(spark, cfg.path("sentences"), schemas.KEYWORD_SENTENCES).select(
         *schemas.KEYWORD_SENTENCES.fieldNames())
