@@ -4,7 +4,7 @@ Edges are counted with ``groupBy(src, dst)``; a sender who writes a tenth of
 all mail spreads over as many keys as it has recipients, and repeated pairs
 are combined on the map side.  Connected components alternate large-star and
 small-star steps, so the number of rounds grows with the logarithm of the
-graph size rather than its diameter; every round's edge set is checkpointed
+graph size rather than its diameter; every round's edge set is stored
 so lineage stays short and a lost executor costs at most one round.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import mail as mf
-from tidemark.workdir import checkpoint_root
+from tidemark.workdir import stored
 
 # An address: a maximal run of characters other than white space and
 # < > " , ; that contains '@'.
@@ -71,10 +71,16 @@ def _symmetric(pairs: DataFrame) -> DataFrame:
             .where(F.col("a") != F.col("b")).distinct())
 
 
+def _smallest(adj: DataFrame) -> DataFrame:
+    """Per node the smallest neighbour in ``adj``, stored so that joins with it
+    can split a node that has very many neighbours over several tasks."""
+    return stored(adj.groupBy("a").agg(F.min("b").alias("m")), "smallest-neighbours")
+
+
 def _large_star(adj: DataFrame) -> DataFrame:
     """Connect every neighbour larger than a node to the smallest member of
     that node's closed neighbourhood."""
-    low = adj.groupBy("a").agg(F.min("b").alias("mb")).select("a", F.least("a", "mb").alias("m"))
+    low = _smallest(adj).select("a", F.least("a", "m").alias("m"))
     return _symmetric(adj.join(low, "a").where(F.col("b") > F.col("a"))
                       .select(F.col("b").alias("a"), F.col("m").alias("b")))
 
@@ -82,39 +88,39 @@ def _large_star(adj: DataFrame) -> DataFrame:
 def _small_star(adj: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
     smaller = adj.where(F.col("b") < F.col("a"))
-    low = smaller.groupBy("a").agg(F.min("b").alias("m"))
+    low = _smallest(smaller)
     spokes = smaller.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     centre = low.select("a", F.col("m").alias("b"))
     return _symmetric(spokes.unionByName(centre))
 
 
-def connected_components(edge_table: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _digest(adj: DataFrame) -> tuple:
+    """Count and two order-free hashes of an edge set, to see whether it changed."""
+    h = F.xxhash64("a", "b")
+    return tuple(adj.agg(F.count("*"), F.bit_xor(h), F.sum(h.cast("decimal(38,0)"))).first())
+
+
+def connected_components(edge_table: DataFrame) -> DataFrame:
     """Each address with the smallest address of its component and its size.
 
     Direction is ignored.  Alternating large-star and small-star steps (Kiveris
     et al., Connected Components in MapReduce and Beyond, SoCC 2014) turn
     every component into a star around its smallest node in O(log^2 n)
     rounds, whatever the graph's diameter.  Each round is a few aggregates and
-    joins keyed by node; the edge set is checkpointed every round.
+    joins keyed by node; its edges are stored, and the loop ends when they no
+    longer change.
     """
-    checkpoint_root(edge_table.sparkSession)
     nodes = (edge_table.select(F.col("src").alias("node"))
              .unionByName(edge_table.select(F.col("dst").alias("node"))).distinct())
-    adj = _symmetric(edge_table.select(F.col("src").alias("a"), F.col("dst").alias("b"))).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(adj)).checkpoint(eager=True)
-        moved = (nxt.withColumn("_new", F.lit(True))
-                 .join(adj.withColumn("_old", F.lit(True)), ["a", "b"], "full_outer")
-                 .where(F.col("_new").isNull() | F.col("_old").isNull()))
-        if moved.isEmpty():
-            break
-        adj = nxt
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    adj = stored(_symmetric(edge_table.select(F.col("src").alias("a"), F.col("dst").alias("b"))), "edges")
+    before, now = None, _digest(adj)
+    while now != before:
+        adj = stored(_small_star(_large_star(adj)), "edges")
+        before, now = now, _digest(adj)
     # Settled: every component is a star around its smallest node.
     centre = adj.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
     labels = (nodes.join(centre, "node", "left")
               .select("node", F.least(F.col("node"), F.coalesce("m", "node")).alias("label")))
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
+    sizes = stored(labels.groupBy("label").agg(F.count("*").alias("size")), "component-sizes")
     return (labels.join(sizes, "label")
             .select(F.col("node").alias("address"), F.col("label").alias("component"), "size"))
