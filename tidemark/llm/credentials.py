@@ -41,33 +41,13 @@ def base_spans(text: Column) -> Column:
     return F.concat(assign, access, sp.find(text, HEX, "hex", when=text.rlike(HEX)))
 
 
-def _near(parts: Column, wanted: str) -> Column:
-    """For each span of ``parts`` (sorted by start), whether a span of kind
-    ``wanted`` lies within ``SCOPE`` characters before or after it.
-
-    Two passes carry the nearest end seen so far and the nearest start to come,
-    so the work is linear in the number of parts.
-    """
-    def sweep(items: Column, nearest, far: int, seen) -> Column:
-        step = lambda acc, s: F.struct(
-            F.when(s["kind"] == wanted, nearest(acc["at"], s)).otherwise(acc["at"]).alias("at"),
-            F.concat(acc["ok"], F.array(seen(acc["at"], s))).alias("ok"))
-        return F.aggregate(items, F.struct(F.lit(far).alias("at"), F.array().cast("array<boolean>").alias("ok")),
-                           step, lambda acc: acc["ok"])
-
-    far = 2**30
-    before = sweep(parts, lambda at, s: F.greatest(at, s["end"]), -far, lambda at, s: s["start"] - at <= SCOPE)
-    after = F.reverse(sweep(F.reverse(parts), lambda at, s: F.least(at, s["start"]), far,
-                            lambda at, s: at - s["end"] <= SCOPE))
-    return F.zip_with(before, after, lambda a, b: a | b)
-
-
 def linked_spans(text: Column, base: Column) -> Column:
     """Weak identifiers, secrets and endpoints whose complementary parts are near.
 
     A base access-key id also serves as an identifier.  Spans that overlap a base
     span are left out.
     """
+    near = lambda parts, kind: sp.near(parts, lambda s: s["kind"] == kind, SCOPE)
     weak_secrets = sp.outside(sp.find(text, SECRET, "secret"), base)
 
     def link(secrets: Column) -> Column:
@@ -79,7 +59,7 @@ def linked_spans(text: Column, base: Column) -> Column:
         apart = sp.let(F.concat(names, ends), lambda o: F.concat(o, sp.outside(secrets, o)))
         parts = sp.by_start(F.concat(apart, keys), KINDS)
         return sp.let(parts, lambda p: sp.let(
-            F.arrays_zip(p.alias("span"), _near(p, "identifier").alias("named"), _near(p, "secret").alias("keyed")),
+            F.arrays_zip(p.alias("span"), near(p, "identifier").alias("named"), near(p, "secret").alias("keyed")),
             lambda z: F.transform(F.filter(z, lambda x: (
                 ((x["span"]["kind"] == "secret") & x["named"])
                 | ((x["span"]["kind"] == "identifier") & x["keyed"])

@@ -18,7 +18,7 @@ from tidemark.llm.spans import let
 
 WHITE_SPACE = r"[ \t-\r]+"
 MIN_WORDS = 50
-SAMPLE_ROWS = 1000
+SAMPLE_ROWS = 500
 FEW_REPEATS = 16
 
 
@@ -117,12 +117,11 @@ def order_rules(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = R
     Only speed depends on the sample, so the first rows that Spark finds will do.
     """
     t = F.col(text)
-    sample = (docs.limit(sample_rows).select(t.alias("t"), measures(t).alias("m"))
-              .where(~base_failed(F.col("m"))))
-    sums = []
+    sample = docs.limit(sample_rows).select(t.alias("t"), measures(t).alias("m"))
+    t, m, sums = F.col("t"), F.col("m"), []
     for i, rule in enumerate(rules):
-        sums += [F.avg(rule.rejects(F.col("t"), F.col("m")).cast("double")).alias(f"r{i}"),
-                 F.avg(rule.work(F.col("t"), F.col("m")).cast("double")).alias(f"w{i}")]
+        for name, value in ((f"r{i}", rule.rejects(t, m)), (f"w{i}", rule.work(t, m))):
+            sums.append(F.avg(F.when(~base_failed(m), value.cast("double"))).alias(name))
     found = sample.agg(*sums).first()
     gain = {r.name: (found[f"r{i}"] or 0.0) / (found[f"w{i}"] or 1.0) for i, r in enumerate(rules)}
     return tuple(sorted(rules, key=lambda r: -gain[r.name]))

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import credentials, decontaminate, packing, quality_rules, simhash
+from tidemark.llm import (credentials, decontaminate, language, packing, personal_data, quality_model,
+                          quality_rules, repeated_passages, simhash, warc)
 from tidemark.llm.tables import read
 
 
@@ -38,3 +39,28 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials found in each document."""
     return credentials.scan(read(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each web page's record after writing all pages to archives and reading them back."""
+    return warc.round_trip(read(spark, tables_dir, "pages"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's predicted language."""
+    return language.identify(read(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality score, learnt from the labelled ones."""
+    return quality_model.rate(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+
+
+def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data found in each document."""
+    return personal_data.scan(read(spark, tables_dir, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document an earlier one has too, and the digest of the rest."""
+    return repeated_passages.remove(read(spark, tables_dir, "documents")).drop("kept_text")

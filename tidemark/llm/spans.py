@@ -47,14 +47,40 @@ def find(text: Column, pattern: str, kind: str, when: Column | None = None) -> C
     return found if when is None else F.when(when, found).otherwise(no_spans())
 
 
-def overlaps(a: Column, b: Column) -> Column:
-    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+def near(items: Column, wanted: Callable[[Column], Column], gap: int) -> Column:
+    """For each of ``items`` (sorted by start), whether another one that is
+    ``wanted`` lies at most ``gap`` characters before or after it.
+
+    A gap of -1 means that they overlap.  Two passes carry the furthest end seen
+    so far and the nearest start to come, so no pairs are compared.
+    """
+    far = 2**30
+
+    def sweep(parts: Column, nearest, begin: int, distance) -> Column:
+        step = lambda acc, s: F.struct(
+            F.when(wanted(s), nearest(acc["at"], s)).otherwise(acc["at"]).alias("at"),
+            F.concat(acc["near"], F.array(distance(acc["at"], s) <= gap)).alias("near"))
+        zero = F.struct(F.lit(begin).alias("at"), F.array().cast("array<boolean>").alias("near"))
+        return F.aggregate(parts, zero, step, lambda acc: acc["near"])
+
+    before = sweep(items, lambda at, s: F.greatest(at, s["end"]), -far, lambda at, s: s["start"] - at)
+    after = F.reverse(sweep(F.reverse(items), lambda at, s: F.least(at, s["start"]), far, lambda at, s: at - s["end"]))
+    return F.zip_with(before, after, lambda x, y: x | y)
 
 
 def outside(candidates: Column, taken: Column) -> Column:
     """The candidates that overlap no span of ``taken``."""
-    return F.when(F.size(taken) == 0, candidates).otherwise(
-        let(taken, lambda t: F.filter(candidates, lambda c: ~F.exists(t, lambda b: overlaps(b, c)))))
+    def mark(found: Column, is_taken: bool) -> Column:
+        return F.transform(found, lambda s: F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), F.lit(is_taken).alias("taken"), s.alias("span")))
+
+    def free(items: Column) -> Column:
+        hit = F.zip_with(items, near(items, lambda s: s["taken"], -1), lambda s, n: F.struct(s.alias("s"), n.alias("hit")))
+        return F.transform(F.filter(hit, lambda x: ~x["hit"] & ~x["s"]["taken"]), lambda x: x["s"]["span"])
+
+    return let(F.struct(candidates.alias("c"), taken.alias("t")), lambda x: F.when(
+        (F.size(x["c"]) == 0) | (F.size(x["t"]) == 0), x["c"]).otherwise(
+        let(F.sort_array(F.concat(mark(x["c"], False), mark(x["t"], True))), free)))
 
 
 def count(found: Column, kind: str) -> Column:
