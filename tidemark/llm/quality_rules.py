@@ -112,12 +112,14 @@ def base_failed(m: Column) -> Column:
 
 def order_rules(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES,
                 sample_rows: int = SAMPLE_ROWS) -> tuple[Rule, ...]:
-    """The rules by rejection per work, estimated on ``sample_rows`` rows.
+    """The rules by rejection per work, estimated on about ``sample_rows`` random rows.
 
-    Only speed depends on the sample, so the first rows that Spark finds will do.
+    Only speed depends on the sample; a table too small to give one keeps the
+    rules as listed.
     """
     t = F.col(text)
-    sample = docs.limit(sample_rows).select(t.alias("t"), measures(t).alias("m"))
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = docs.sample(share, seed=1).select(t.alias("t"), measures(t).alias("m"))
     t, m, sums = F.col("t"), F.col("m"), []
     for i, rule in enumerate(rules):
         for name, value in ((f"r{i}", rule.rejects(t, m)), (f"w{i}", rule.work(t, m))):
