@@ -72,3 +72,13 @@ def test_components_on_a_long_chain_and_small_groups(spark):
     df = spark.createDataFrame([(a, b, 1) for a, b in edges], "src string, dst string, emails long")
     got = {r.address: (r.component, r.size) for r in connected_components(df).collect()}
     assert got == _components_by_union_find(edges)
+
+
+def test_components_of_one_large_star(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.network import connected_components
+    spokes = spark.range(1, 20001).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
+    chain = spark.range(30000, 30005).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    got = connected_components(spokes.unionByName(chain)).groupBy("component", "size").count().collect()
+    assert {(r.component, r.size, r["count"]) for r in got} == {(0, 20001, 20001), (30000, 6, 6)}

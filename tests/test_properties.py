@@ -66,7 +66,7 @@ sentences = st.lists(st.tuples(st.sampled_from(WORDS), st.sampled_from(PUNCT)),
     lambda ws: " ".join(w + p for w, p in ws))
 
 
-@settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, derandomize=True, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(sentences, min_size=60, max_size=60))
 def test_scores_follow_the_rules(spark, batch):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(batch)], "i int, sentence string")
@@ -94,7 +94,7 @@ bodies = st.lists(st.sampled_from(["One", "two.", "Three!", "four?", " ", "\n",
                                    "\u2028", "\x1c", "end"]), max_size=15).map("".join)
 
 
-@settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, derandomize=True, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(bodies, min_size=80, max_size=80))
 def test_sentence_split_matches_python(spark, batch):
     df = spark.createDataFrame([(i, b) for i, b in enumerate(batch)], "i int, b string")
@@ -113,7 +113,7 @@ def model_word(w: str, strip_colon: bool) -> str:
 words = st.text(alphabet="ab’'sS—“”!?.:,;()-", max_size=8)
 
 
-@settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, derandomize=True, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(words, min_size=100, max_size=100))
 def test_word_normalisation_matches_python(spark, batch):
     df = spark.createDataFrame([(i, w) for i, w in enumerate(batch)], "i int, w string")
@@ -127,7 +127,7 @@ page_texts = st.lists(st.sampled_from(["", "ab", "c d", " e", "f ", " ", "\n", "
                                        "l—m", "“n", " o ", "p q "]), min_size=1, max_size=6)
 
 
-@settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, derandomize=True, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(page_texts, min_size=40, max_size=40))
 def test_range_pieces_equal_split_of_joined_text(spark, docs):
     from collections import Counter
@@ -137,7 +137,7 @@ def test_range_pieces_equal_split_of_joined_text(spark, docs):
     for r, texts in enumerate(docs):
         doc = f"d{r}"
         page_rows += [(doc, i, t if t != "" or i % 2 else None) for i, t in enumerate(texts)]
-        range_rows.append((r, doc, 1, 1, len(texts) + 3))
+        range_rows.append((r, doc, 0, 1, len(texts) + 3))  # from page 0 past the last page
     pages = spark.createDataFrame(page_rows, "doc string, page_no int, text string")
     ranges = spark.createDataFrame(range_rows, "range_id long, doc string, base int, page_offset int, n int")
     got = Counter((r.range_id, r.piece) for r in range_pieces(ranges, pages).collect())

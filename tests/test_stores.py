@@ -42,6 +42,20 @@ def test_rewrite_touches_only_listed_years(spark, tmp_store):
     assert 1850 not in after
 
 
+def test_rewritten_year_without_rows_ends_empty(spark, tmp_store):
+    full, cut = os.path.join(tmp_store, "a"), os.path.join(tmp_store, "b")
+    _copy_tables(spark, tables_dir("sf0.001"), full)
+    # The new input has no mail that mentions 2001, so none was sent then.
+    _copy_tables(spark, tables_dir("sf0.001"), cut, ~F.col("message").contains("2001"))
+    store = os.path.join(tmp_store, "store")
+    cleaning.write_clean_by_year(common.clean_bodies(spark, full), store)
+    before = {r.year: r["count"] for r in cleaning.read_clean_by_year(spark, store).groupBy("year").count().collect()}
+    assert before[2001] > 0
+    cleaning.rewrite_years(spark, cut, store, [2001])
+    after = {r.year: r["count"] for r in cleaning.read_clean_by_year(spark, store).groupBy("year").count().collect()}
+    assert after == {y: n for y, n in before.items() if y != 2001}
+
+
 def test_global_rank_is_exact_over_many_partitions(spark):
     df = (spark.range(5000).repartition(13)
           .select((F.col("id") * 7919 % 1000).alias("score"), F.col("id").cast("string").alias("name")))

@@ -21,8 +21,8 @@ ICWSM 2014), reduced to fixed rules:
 8. The score is ``s / sqrt(s*s + ALPHA)`` rounded to four places, or 0.0
    when no token is in the lexicon.
 
-The lexicon arrives as a small table; it is embedded in the plan as literal
-maps and sets, so scoring is a projection: no explode, no join, no shuffle.
+The lexicon arrives as a small table; it is embedded in the plan as hashed
+literal sets, so scoring is a projection: no explode, no join, no shuffle.
 """
 
 from __future__ import annotations
@@ -47,9 +47,6 @@ QUESTION = 0.18
 MANY_QUESTIONS = 0.96
 ALPHA = 15.0
 
-# Largest lexicon embedded as literals.
-MAX_LEXICON = 100_000
-
 _PUNCT_EDGES = r"^[!-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+$"
 
 
@@ -63,11 +60,9 @@ class Lexicon:
     negators: frozenset[str] = field(default_factory=frozenset)
 
     @staticmethod
-    def from_table(df: DataFrame, limit: int = MAX_LEXICON) -> "Lexicon":
-        """Gather a ``(word, valence, kind)`` table after a size check."""
-        rows = df.select("word", "valence", "kind").limit(limit + 1).collect()
-        if len(rows) > limit:
-            raise ValueError(f"lexicon has more than {limit} entries")
+    def from_table(df: DataFrame) -> "Lexicon":
+        """Gather a ``(word, valence, kind)`` table, a fixed vocabulary."""
+        rows = df.select("word", "valence", "kind").collect()
         valence, kinds = {}, {"booster": set(), "dampener": set(), "negator": set()}
         for word, value, kind in rows:
             if word is None:
@@ -80,12 +75,19 @@ class Lexicon:
                        frozenset(kinds["negator"]))
 
 
-def _map_literal(d: dict[str, float]) -> Column:
-    keys = sorted(d)
-    if not keys:
-        return F.create_map().cast("map<string,double>")
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                             F.array(*[F.lit(float(d[k])) for k in keys]))
+def _valence(token: Column, valence: dict[str, float]) -> Column:
+    """The token's valence, or NULL outside the lexicon.
+
+    One hashed test settles most tokens; the few in the lexicon then look
+    through one hashed set per distinct valence.
+    """
+    words: dict[float, set[str]] = {}
+    for word, value in valence.items():
+        words.setdefault(float(value), set()).add(word)
+    found = F.lit(None).cast("double")
+    for value in sorted(words):
+        found = F.when(_set_has(frozenset(words[value]), token), F.lit(value)).otherwise(found)
+    return F.when(_set_has(frozenset(valence), token), found)
 
 
 def _set_has(words: frozenset[str], c: Column) -> Column:
@@ -120,7 +122,6 @@ def with_sentiment(df: DataFrame, lex: Lexicon, sentence: str = "sentence",
     a lambda reads earlier arrays as columns and nothing is recomputed per
     token.  NULL in the valence array marks a token outside the lexicon.
     """
-    vmap = _map_literal(lex.valence)
     low, caps, mod, val = "_tm_low", "_tm_caps", "_tm_mod", "_tm_val"
     base = df.withColumn("_tm_tok", sentence_tokens(sentence))
     base = (base.withColumn(low, F.transform("_tm_tok", F.lower))
@@ -133,7 +134,7 @@ def with_sentiment(df: DataFrame, lex: Lexicon, sentence: str = "sentence",
         .otherwise(F.lit(0)))))
     base = (base.withColumn("_tm_mixed", F.exists(caps, lambda c: ~c))
             .withColumn("_tm_but", (F.array_position(low, "but") - 1).cast("int"))
-            .withColumn(val, F.transform(low, lambda t: F.try_element_at(vmap, t))))
+            .withColumn(val, F.transform(low, lambda t: _valence(t, lex.valence))))
 
     def caps_pass(x: Column, i: Column) -> Column:
         return F.when(F.get(F.col(caps), i) & F.col("_tm_mixed"), _grow(x, CAPS_BOOST)).otherwise(x)

@@ -1,9 +1,9 @@
 """Email bodies to cleaned bodies, and the stop set they are cleaned with.
 
 The stop set is a fixed vocabulary (stop words, extras, month names and given
-names).  It is gathered once on the driver, after a check that it is small,
-and embedded in the plan as a literal set, so cleaning is a narrow
-projection with no join and no shuffle.
+names).  It is gathered once on the driver and embedded in the plan as a
+hashed literal set, so cleaning is a narrow projection with no join and no
+shuffle.
 """
 
 from __future__ import annotations
@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from tidemark.functions import mail as mf
 from tidemark.functions import text as tf
 
-# Largest stop set embedded as a literal; larger vocabularies are refused
-# rather than collected.
-MAX_STOP_WORDS = 200_000
-
 
 def stopword_set(stop_words: DataFrame, given_names: DataFrame) -> DataFrame:
     """Distinct words of the stop lists (as stored) and lower-cased given names."""
@@ -27,15 +23,9 @@ def stopword_set(stop_words: DataFrame, given_names: DataFrame) -> DataFrame:
             .distinct())
 
 
-def collect_vocabulary(words: DataFrame, column: str = "word",
-                       limit: int = MAX_STOP_WORDS) -> list[str]:
-    """The distinct words of a small vocabulary table, after a size check."""
-    distinct = words.select(column).distinct()
-    sample = distinct.limit(limit + 1).collect()
-    if len(sample) > limit:
-        raise ValueError(f"vocabulary has more than {limit} entries; "
-                         "it is too large to embed in the plan")
-    return sorted(r[0] for r in sample)
+def collect_vocabulary(words: DataFrame, column: str = "word") -> list[str]:
+    """The distinct words of a fixed vocabulary table; it does not grow with the mail."""
+    return sorted(r[0] for r in words.select(column).distinct().collect())
 
 
 def clean_bodies(emails: DataFrame, stop: list[str], split_on: str = "space") -> DataFrame:

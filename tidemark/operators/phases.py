@@ -1,10 +1,8 @@
 """Token counts and keyword sentiment per phase around an event.
 
 Phases are a small parameter table of inclusive ``yyyy-MM`` bounds (NULL is
-open).  Rather than a range join of every count against the phases, the
-distinct months (a few dozen after the year filter) are matched to phases
-first, and that small month-to-phase table is broadcast in an equi-join on
-month.  Phase totals are a partial aggregate with one row per phase, also
+open) with a handful of rows, so counts are matched to them by a broadcast join
+in one pass.  Phase totals are a partial aggregate with one row per phase, also
 broadcast back, so no window ever gathers a whole phase into one task.
 """
 
@@ -13,30 +11,24 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tidemark.operators.sentiment import exact_mean
 
-MAX_PHASES = 10_000
 
-
-def month_phases(months: DataFrame, phases: DataFrame) -> DataFrame:
-    """Each (month, phase) with first_month <= month <= last_month."""
-    n = phases.count()
-    if n > MAX_PHASES:
-        raise ValueError(f"more than {MAX_PHASES} phases")
+def in_phases(rows: DataFrame, phases: DataFrame) -> DataFrame:
+    """Each row with every phase whose bounds include its month."""
     p = F.broadcast(phases.select("phase", "first_month", "last_month"))
-    in_phase = ((p["first_month"].isNull() | (p["first_month"] <= months["month"]))
-                & (p["last_month"].isNull() | (months["month"] <= p["last_month"])))
-    return months.join(p, in_phase).select("month", "phase")
+    inside = ((p["first_month"].isNull() | (p["first_month"] <= rows["month"]))
+              & (p["last_month"].isNull() | (rows["month"] <= p["last_month"])))
+    return rows.join(p, inside).drop("first_month", "last_month")
 
 
 def phase_trends(counts: DataFrame, phases: DataFrame) -> DataFrame:
     """Per (phase, token): freq over the phase's months, the phase total, share."""
-    mp = month_phases(counts.select("month").distinct(), phases)
-    per = (counts.join(F.broadcast(mp), "month")
+    per = (in_phases(counts, phases)
            .groupBy("phase", "token").agg(F.sum("freq").alias("freq"))
            .where(F.col("freq") > 0))
     totals = per.groupBy("phase").agg(F.sum("freq").alias("total"))
@@ -77,6 +69,16 @@ def chi2_upper_tail(statistic: pd.Series, df: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
+def even_upper_tail(statistic: Column, df: int) -> Column:
+    """``chi2_upper_tail`` for an even number of degrees of freedom: a Poisson sum."""
+    half = statistic / 2.0
+    term = total = F.lit(1.0)
+    for i in range(1, df // 2):
+        term = term * half / F.lit(float(i))
+        total = total + term
+    return F.exp(-half) * total
+
+
 def phase_significance(trends: DataFrame) -> DataFrame:
     """Chi-square statistic per token over (phases used) x (token, others).
 
@@ -86,9 +88,7 @@ def phase_significance(trends: DataFrame) -> DataFrame:
     is read twice.
     """
     totals = sorted((r[0], int(r[1])) for r in
-                    trends.select("phase", "total").distinct().limit(MAX_PHASES + 1).collect())
-    if len(totals) > MAX_PHASES:
-        raise ValueError(f"more than {MAX_PHASES} phases")
+                    trends.select("phase", "total").distinct().collect())
     grand = float(sum(t for _, t in totals))
     k = len(totals)
     per_token = (trends.groupBy("token")
@@ -110,11 +110,15 @@ def phase_significance(trends: DataFrame) -> DataFrame:
     dof = F.lit(max(k - 1, 0))
     staged = per_token.select("token", statistic.alias("statistic"), dof.cast("int").alias("df"),
                               "freq_total")
-    p = chi2_upper_tail(F.col("statistic"), F.col("df")) if k >= 2 else F.lit(None).cast("double")
+    if k < 2:
+        p = F.lit(None).cast("double")
+    elif k % 2:
+        p = even_upper_tail(F.col("statistic"), k - 1)
+    else:
+        p = chi2_upper_tail(F.col("statistic"), F.col("df"))
     return staged.select("token", "statistic", "df", p.alias("p_value"), "freq_total")
 
 
 def phase_keyword_sentiment(pairs: DataFrame, phases: DataFrame) -> DataFrame:
-    mp = month_phases(pairs.select("month").distinct(), phases)
-    return (pairs.join(F.broadcast(mp), "month").groupBy("phase", "keyword")
+    return (in_phases(pairs, phases).groupBy("phase", "keyword")
             .agg(F.count("*").alias("sentences"), exact_mean("sentiment").alias("mean_sentiment")))

@@ -21,8 +21,13 @@ KEYWORD_SENTENCE_COLUMNS = ["year", "month", "tokens", "token_count", "sentence"
                             "recipient", "sentiment", "file", "sentence_no"]
 REPORT_COLUMNS = ["month", "tokens", "token_count", "sentence", "sender", "recipient", "sentiment"]
 
-def email_sentences(month_bodies: DataFrame) -> DataFrame:
-    """One row per sentence of every dated, non-blank body."""
+def email_sentences(month_bodies: DataFrame, months: DataFrame | None = None) -> DataFrame:
+    """One row per sentence of every dated, non-blank body.
+
+    With ``months``, bodies of other months are dropped before they are split.
+    """
+    if months is not None:
+        month_bodies = month_bodies.join(F.broadcast(months.select("month")), "month", "left_semi")
     dated = month_bodies.where(F.col("month").isNotNull() & tf.has_visible_text("body"))
     return dated.select(
         "file", "month", "sender", "recipient",
@@ -42,7 +47,7 @@ def _matches(lowered: Column, keyword: Column, whole_word: bool) -> Column:
         return F.contains(lowered, k)
     # Word characters are letters, decimal digits and the underscore.
     pattern = F.concat(F.lit("(^|[^\\p{L}\\p{Nd}_])"), k, F.lit("([^\\p{L}\\p{Nd}_]|$)"))
-    return F.regexp_like(lowered, pattern)
+    return F.contains(lowered, k) & F.regexp_like(lowered, pattern)  # the cheap test first
 
 
 def keyword_sentiment(sentences: DataFrame, month_keywords: DataFrame, lex: Lexicon,

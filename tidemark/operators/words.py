@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import text as tf
 
-# Largest set of accepted dictionary forms joined by broadcast; a larger one
-# is joined by a shuffle.
-MAX_BROADCAST_FORMS = 5_000_000
-
 
 def _pieces(text: Column) -> Column:
     """Non-empty runs between Unicode white space, in order."""
@@ -82,8 +78,6 @@ def non_dictionary_counts(cased: DataFrame, dictionary: DataFrame, by: Sequence[
     """
     per_cased = cased.groupBy(*by, "word").agg(F.count("*").alias("count"))
     forms = accepted_forms(dictionary)
-    n_forms = forms.count()
-    forms = F.broadcast(forms) if n_forms <= MAX_BROADCAST_FORMS else forms
     unknown = (per_cased.where(~F.col("word").rlike(r"^[0-9]+$"))
                .join(forms, per_cased["word"] == forms["form"], "left_anti"))
     return (unknown.groupBy(*by, F.lower("word").alias("word"))

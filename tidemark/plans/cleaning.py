@@ -11,7 +11,7 @@ from tidemark import schemas
 from tidemark.operators import cleaning
 from tidemark.plans import common
 from tidemark.sources import stores, tables
-from tidemark.workdir import fresh_dir
+from tidemark.workdir import fresh_dir, stored
 
 
 def stopword_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def clean_by_year(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     year is missing.  Returns the stored rows.
     """
     out = out_dir or fresh_dir(spark, "clean_by_year")
-    clean = common.clean_bodies(spark, tables_dir)
+    clean = stored(common.clean_bodies(spark, tables_dir), "clean-bodies")
     stores.write_table(cleaning.distinct_years(clean, lo, hi), f"{out}/years")
     write_clean_by_year(clean, f"{out}/clean", lo, hi)
     return read_clean_by_year(spark, f"{out}/clean")
@@ -71,14 +71,11 @@ def rewrite_years(spark: SparkSession, tables_dir: str, store: str, years: Seque
     those partitions of ``store``; a listed year with no rows ends empty."""
     clean = common.clean_bodies(spark, tables_dir)
     years = sorted(set(int(y) for y in years))
-    fresh = cleaning.clean_by_year(clean.where(F.col("year").isin(years)))
+    fresh = stored(cleaning.clean_by_year(clean.where(F.col("year").isin(years))), "fresh-years")
     stores.write_table(fresh, store, ["year"])
     # A dynamic overwrite only touches partitions that receive rows; a listed
-    # year that now has none is emptied by overwriting it with no rows.  The
-    # years written are read from the store's partition values, not recomputed.
-    stored = stores.read_table(spark, store, schemas.CLEAN_BY_YEAR)
-    present = {r[0] for r in stored.where(F.col("year").isin(years))
-               .select("year").distinct().collect()}
+    # year that now has none is emptied by overwriting it with no rows.
+    present = {r[0] for r in fresh.select("year").distinct().collect()}
     for year in years:
         if year not in present:
             empty = spark.createDataFrame([], fresh.drop("year").schema)

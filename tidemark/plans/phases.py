@@ -8,7 +8,7 @@ from tidemark.operators import phases, sentiment
 from tidemark.plans import common
 from tidemark.plans import sentiment as sentiment_jobs
 from tidemark.sources import tables
-from tidemark.workdir import checkpoint_root
+from tidemark.workdir import stored
 
 
 def _phases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,11 +21,10 @@ def phase_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def phase_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chi-square test per token; the phase table is materialised once since
+    """Chi-square test per token; the phase table is stored once since
     the test reads it twice (the phase totals, then the per-token rows)."""
     trends = phase_trends(spark, tables_dir)
-    checkpoint_root(spark)
-    return phases.phase_significance(trends.checkpoint(eager=True))
+    return phases.phase_significance(stored(trends, "phase-trends"))
 
 
 def phase_keyword_sentiment(spark: SparkSession, tables_dir: str,

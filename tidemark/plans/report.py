@@ -51,7 +51,7 @@ def run_report(spark: SparkSession, raw: DataFrame, stop_words: DataFrame, given
     trend_rows = trend_jobs.read_trends(spark, f"{out}/trends")
 
     keywords = trends.month_keywords(trend_rows, params.min_acceleration)
-    ks = sentiment.keyword_sentiment(sentiment.email_sentences(month_bodies), keywords,
+    ks = sentiment.keyword_sentiment(sentiment.email_sentences(month_bodies, keywords), keywords,
                                      Lexicon.from_table(valence_words))
     sentiment_jobs.write_keyword_sentences(ks, f"{out}/keyword_sentences")
     stored_ks = sentiment_jobs.read_keyword_sentences(spark, f"{out}/keyword_sentences")

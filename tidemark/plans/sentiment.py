@@ -10,11 +10,11 @@ from tidemark.functions.sentiment import Lexicon, with_sentiment
 from tidemark.operators import cleaning, mail, sentiment, trends
 from tidemark.plans import common
 from tidemark.sources import csv_io, stores, tables
-from tidemark.workdir import checkpoint_root, fresh_dir
+from tidemark.workdir import fresh_dir, stored
 
 
 def lexicon(spark: SparkSession, tables_dir: str) -> Lexicon:
-    """The sentiment lexicon, gathered after a size check."""
+    """The sentiment lexicon."""
     return Lexicon.from_table(tables.read_table(spark, tables_dir, "valence_words"))
 
 
@@ -28,15 +28,15 @@ def keyword_sentences(spark: SparkSession, tables_dir: str, min_acceleration: in
     """Keyword sentences from the raw tables.
 
     The parsed emails feed two branches (token counts for the keywords, and
-    sentences), so they are checkpointed once: the messages are parsed and
-    deduplicated a single time and each branch reads only its columns.
+    sentences), so they are stored once: the messages are parsed and
+    deduplicated a single time and each branch reads only its columns.  Only
+    bodies of months with keywords are split into sentences.
     """
-    checkpoint_root(spark)
-    emails = common.emails(spark, tables_dir).checkpoint(eager=True)
+    emails = stored(common.emails(spark, tables_dir), "emails")
     clean = cleaning.clean_by_year(cleaning.clean_bodies(emails, common.stop_words(spark, tables_dir)))
     counts = trends.monthly_token_counts(trends.monthly_tokens(clean))
-    keywords = trends.month_keywords(trends.keyword_trends(counts), min_acceleration)
-    return sentiment.keyword_sentiment(sentiment.email_sentences(mail.month_bodies(emails)), keywords,
+    keywords = stored(trends.month_keywords(trends.keyword_trends(counts), min_acceleration), "keywords")
+    return sentiment.keyword_sentiment(sentiment.email_sentences(mail.month_bodies(emails), keywords), keywords,
                                        lexicon(spark, tables_dir), whole_word)
 
 
