@@ -1,7 +1,7 @@
 """Removing passages that an earlier document has too, by level-wise doubling.
 
 The search starts with short windows, of which winnowing keeps a sample that hits
-every long one.  Only where a short window also occurs in another document are
+every window of the next length.  Only where a short window also occurs in another document are
 windows of about twice the length compared, and so on up to ``WINDOW`` words.  At
 each level a chunk of documents settles repeats among its own first and sends one
 row per distinct window, so a passage found in every document never meets in one
@@ -42,9 +42,9 @@ def split_words(text: str) -> tuple[list[bytes], np.ndarray]:
     return words, np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def first_windows(hashes: np.ndarray, size: int, window: int) -> np.ndarray:
-    """Hashes of a sample of ``size``-word windows that hits every ``window``-word one."""
-    return fingerprints(hashes, window, size)[1]
+def first_windows(hashes: np.ndarray, size: int, longer: int) -> np.ndarray:
+    """Hashes of a sample of ``size``-word windows that hits every ``longer`` one."""
+    return fingerprints(hashes, longer, size)[1]
 
 
 def longer_windows(hashes: np.ndarray, survivors: np.ndarray, before: int, size: int, sampled: bool) -> np.ndarray:
@@ -139,7 +139,7 @@ def remove(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int
     packed = docs.select(F.col(key).cast("long").alias("key"), compress(F.col(text)).alias("packed"))
     keyed = packed.where(F.col("key").isNotNull())
     sizes = lengths(window)
-    found = _level(keyed, lambda h, _: first_windows(h, sizes[0], window) if len(sizes) > 1 else gram_hashes(h, window),
+    found = _level(keyed, lambda h, _: first_windows(h, *sizes[:2]) if len(sizes) > 1 else gram_hashes(h, window),
                    last=len(sizes) == 1)
     for i, (before, size) in enumerate(zip(sizes, sizes[1:])):
         found = _level(keyed.join(stored(found, "repeated-windows"), "key"),
