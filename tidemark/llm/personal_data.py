@@ -37,7 +37,7 @@ LOOSE_EMAIL = (r"[A-Za-z0-9._%+-]{1,64}\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]
 PHONES = ("call (###) ###-####", "tel. ###-###-####", "###.###.####", "phone 0## #### ####", "fax: 0#### ######",
           "mobile ### ### ####", "(0##) ####-####", "contact ###-####", "reach me at ### ####", "0### ## ## ##")
 ADDRESSES = ("mail ann.lee (at) host (dot) com", "kim## [at] mail#.org", "write to j-doe @ site.net", "bob(at)web.example.com")
-NOT_PHONES = ("on 20##-0#-1#", "dated 1#/0#/20##", "isbn 978-#-##-######-#", "version ##.##.####", "order ########",
+NOT_PHONES = ("on 20##-0#-1#", "version ##.##.#", "release #.##.##", "dated 1#/0#/20##", "isbn 978-#-##-######-#", "version ##.##.####", "order ########",
               "invoice ##########", "pages ### - ####", "from 19## - 20##", "id ####-####-####-####", "at ##.#### / ##.####",
               "total ### ### ###", "#### #### ####", "## / ## / ####", "#########", "ratio ####/####", "1#.0#.20##")
 NOT_ADDRESSES = ("meet (at) noon", "sold @ 4.50", "lunch @ 12.30", "two [at] 9.99")
