@@ -65,3 +65,16 @@ def range_non_dictionary_count(spark: SparkSession, tables_dir: str) -> DataFram
                                     strip_colon=True, lower=False)
     return words.non_dictionary_counts(cased, tables.read_table(spark, tables_dir, "word_list"),
                                        by=["range_id"])
+
+
+def line_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Counts of every normalised word in plain text files read line by line.
+
+    Each document's joined page text is saved as a text file first, so a word
+    that a page break cut in two counts once.
+    """
+    out = out_dir or fresh_dir(spark, "line_word_count")
+    text_io.write_text_per_key(page_ops.concat_pages(_pages(spark, tables_dir)), "doc", "text", f"{out}/texts")
+    counts = words.line_word_counts(text_io.read_lines(spark, f"{out}/texts"))
+    text_io.write_tsv(counts, f"{out}/line_word_count")
+    return text_io.read_word_counts(spark, f"{out}/line_word_count")

@@ -76,3 +76,7 @@ RANGE_NON_DICTIONARY_COUNT_SQL = f"""WITH {_RANGE_TEXT}, {_words_cte('range_text
 {_FORMS}
 SELECT range_id, lower(word) AS word, count(*) AS count FROM words WHERE {_UNKNOWN}
 GROUP BY range_id, lower(word)"""
+
+LINE_WORD_COUNT_SQL = f"""WITH joined AS (SELECT doc, string_agg(text, '' ORDER BY page_no) AS text FROM book_pages GROUP BY doc),
+{_words_cte('joined', 'doc', False)}
+SELECT word, count(*) AS count FROM words GROUP BY word"""
