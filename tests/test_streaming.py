@@ -106,3 +106,48 @@ def test_replayed_batch_changes_nothing(spark, tmp_store):
     assert again == snapshot
     emails, counts, top, ks = _batch_result(spark, ROWS + LATE, 0)
     assert snapshot[1] == rows_of_spark(counts)
+
+
+def _state(spark, cfg) -> tuple:
+    return (rows_of_spark(mail_stream.read_emails(spark, cfg)), rows_of_spark(mail_stream.read_counts(spark, cfg)),
+            rows_of_spark(mail_stream.read_trends(spark, cfg)))
+
+
+def _config(tmp_store, name: str, buckets: int = 4) -> mail_stream.MailStreamConfig:
+    return mail_stream.MailStreamConfig(os.path.join(tmp_store, name), stop=STOP, lexicon=LEX, buckets=buckets,
+                                        min_acceleration=1)
+
+
+def test_other_bucket_count_duplicates_nothing(spark, tmp_store):
+    batch = spark.createDataFrame(ROWS, schemas.MAIL_RAW)
+    few = _config(tmp_store, "s")
+    mail_stream.apply_batch(spark, batch, 0, few)
+    before = _state(spark, few)
+    many = _config(tmp_store, "s", buckets=16)
+    mail_stream.apply_batch(spark, batch, 1, many)
+    assert _state(spark, many) == before == _state(spark, few)
+
+
+def test_batch_stopped_half_way_and_run_again(spark, tmp_store, monkeypatch):
+    first, second = (spark.createDataFrame(rows, schemas.MAIL_RAW) for rows in (ROWS, LATE))
+    clean, broken = _config(tmp_store, "clean"), _config(tmp_store, "broken")
+    for cfg in (clean, broken):
+        mail_stream.apply_batch(spark, first, 0, cfg)
+    mail_stream.apply_batch(spark, second, 1, clean)
+    write = mail_stream._overwrite_partitions
+    for done in range(1, 4):  # stops after one, two and three tables
+        left = iter(range(done))
+
+        def stopping(*args, left=left, **kwargs):
+            if next(left, None) is None:
+                raise RuntimeError("stopped half way")
+            write(*args, **kwargs)
+
+        monkeypatch.setattr(mail_stream, "_overwrite_partitions", stopping)
+        with pytest.raises(RuntimeError):
+            mail_stream.apply_batch(spark, second, 1, broken)
+            raise RuntimeError("nothing left to write")
+    monkeypatch.setattr(mail_stream, "_overwrite_partitions", write)
+    mail_stream.apply_batch(spark, second, 1, broken)
+    assert _state(spark, broken) == _state(spark, clean)
+    assert rows_of_spark(mail_stream.read_sentences(spark, broken)) == rows_of_spark(mail_stream.read_sentences(spark, clean))

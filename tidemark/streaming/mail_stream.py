@@ -34,7 +34,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,6 +46,7 @@ from tidemark.workdir import checkpoint_root
 
 EMAIL_STATE = schemas.EMAIL_STATE
 COUNT_LOG = schemas.COUNT_LOG
+LAYOUT = "version int, buckets int"
 
 MAINTAINED = ("emails", "counts", "trends", "sentences")
 
@@ -81,6 +82,45 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("file"), F.lit(buckets)).cast("int")
+
+
+def _stored_buckets(spark: SparkSession, cfg: MailStreamConfig) -> int | None:
+    """The bucket count that the stored emails have, or None before the first batch."""
+    if not _exists(spark, cfg.path("layout")):
+        return None
+    return spark.read.schema(LAYOUT).parquet(cfg.path("layout")).orderBy(F.desc("version")).first()["buckets"]
+
+
+def _email_path(spark: SparkSession, cfg: MailStreamConfig) -> str:
+    """The emails table in its current layout."""
+    return cfg.path(f"emails-{_stored_buckets(spark, cfg) or cfg.buckets}")
+
+
+def _use_buckets(spark: SparkSession, cfg: MailStreamConfig) -> None:
+    """Deal the stored emails into ``cfg.buckets`` buckets if they have another number.
+
+    The new layout is written whole beside the old one before it comes into use.
+    """
+    known = _stored_buckets(spark, cfg)
+    if known == cfg.buckets:
+        return
+    version = 0
+    if known is not None:
+        version = spark.read.schema(LAYOUT).parquet(cfg.path("layout")).count()
+        emails = _read(spark, _email_path(spark, cfg), EMAIL_STATE).withColumn("bucket", _bucket(cfg.buckets))
+        (emails.repartition("month", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("month", "bucket").parquet(cfg.path(f"emails-{cfg.buckets}")))
+    spark.range(1).select(F.lit(version).alias("version"), F.lit(cfg.buckets).alias("buckets")).write.mode(
+        "append").parquet(cfg.path("layout"))
+
+
 def _partition_path(path: str, columns: list[str], values: tuple) -> str:
     parts = [f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(columns, values)]
     return "/".join([path.rstrip("/")] + parts)
@@ -111,9 +151,9 @@ def _tokens_of(emails: DataFrame, stop: list[str], lo: int, hi: int) -> DataFram
     return trends.monthly_tokens(clean)
 
 
-def _diff(spark: SparkSession, raw: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new winning rows, the stored rows they replace) for one batch."""
-    before = stored.join(raw.select("file"), "file", "left_semi").cache()
+def _diff(raw: DataFrame, before: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(new winning rows, the stored rows they replace) for one batch, given the
+    stored rows of its files."""
     winners = (before.select("file", "message").unionByName(raw.select("file", "message"))
                .groupBy("file").agg(F.min("message").alias("message")))
     changed = (winners.join(before.select("file", "message"), ["file", "message"], "left_anti")
@@ -136,26 +176,37 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, cfg: MailS
     with the same tables as one clean run.
     """
     checkpoint_root(spark)
-    email_path = cfg.path("emails")
+    _use_buckets(spark, cfg)
+    email_path = _email_path(spark, cfg)
     diff_dir = cfg.path(f"diffs/batch_id={batch_id}")
-    if _exists(spark, f"{diff_dir}/new/_SUCCESS"):
+    replayed = _exists(spark, f"{diff_dir}/new/_SUCCESS")
+    if replayed:
         new_rows = _read(spark, f"{diff_dir}/new", EMAIL_STATE)
         old_rows = _read(spark, f"{diff_dir}/old", EMAIL_STATE)
     else:
         # Cached, not checkpointed: the batch is re-readable from its files.
         raw = (mail.dedupe_raw_mail(batch.select("file", "message"))
-               .withColumn("bucket", F.pmod(F.xxhash64("file"), F.lit(cfg.buckets)).cast("int"))
+               .withColumn("bucket", _bucket(cfg.buckets))
                ).cache()
         touched = sorted(r[0] for r in raw.select("bucket").distinct().collect())
         stored = _read(spark, email_path, EMAIL_STATE).where(F.col("bucket").isin(touched))
-        new_rows, old_rows = _diff(spark, raw, stored)
+        before = stored.join(raw.select("file"), "file", "left_semi").cache()
+        new_rows, old_rows = _diff(raw, before)
         old_rows.write.mode("overwrite").parquet(f"{diff_dir}/old")
         new_rows.write.mode("overwrite").parquet(f"{diff_dir}/new")
+        before.unpersist()
+        raw.unpersist()
         new_rows = _read(spark, f"{diff_dir}/new", EMAIL_STATE)
         old_rows = _read(spark, f"{diff_dir}/old", EMAIL_STATE)
-    if new_rows.isEmpty():
-        return
+    if not new_rows.isEmpty():
+        _apply_changes(spark, cfg, batch_id, email_path, new_rows, old_rows)
+    if not replayed:  # done with: running the batch again now finds nothing to change
+        _delete(spark, diff_dir)
+
 
+def _apply_changes(spark: SparkSession, cfg: MailStreamConfig, batch_id: int, email_path: str,
+                   new_rows: DataFrame, old_rows: DataFrame) -> None:
+    """Bring every maintained table up to date with one batch's change set."""
     # The partitions to rewrite: where the replaced rows lie and where the new
     # rows go (a new version can move a file to another month).
     parts = (new_rows.select("month", "bucket").unionByName(old_rows.select("month", "bucket"))
@@ -189,6 +240,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, cfg: MailS
                       .where(F.col("freq") > 0)
                       .withColumn("applied_batch", F.lit(batch_id).cast("long"))).checkpoint(eager=True)
             _overwrite_partitions(spark, summed, count_path, ["month"], [(m,) for m in pending], COUNT_LOG)
+        delta.unpersist()
         trend_years = sorted({int(m[:4]) for m in months})
         if trend_years and ("trends" in cfg.maintain or "sentences" in cfg.maintain):
             counts = _read(spark, count_path, COUNT_LOG).select("month", "token", "freq")
@@ -223,11 +275,11 @@ def refresh_sentences(spark: SparkSession, cfg: MailStreamConfig, trend_years: l
     updated = [m for m in email_months if m not in set(rebuilt)]
     if not rebuilt and not updated:
         return
-    emails = _read(spark, cfg.path("emails"), EMAIL_STATE)
+    emails = _read(spark, _email_path(spark, cfg), EMAIL_STATE)
 
     def keyword_sentences(mail_rows: DataFrame) -> DataFrame:
         bodies = mail.month_bodies(mail_rows.drop("message", "bucket", "month"))
-        return sentiment.keyword_sentiment(sentiment.email_sentences(bodies), keywords, cfg.lexicon)
+        return sentiment.keyword_sentiment(sentiment.email_sentences(bodies, keywords), keywords, cfg.lexicon)
 
     parts = [keyword_sentences(emails.where(F.col("month").isin(rebuilt)))]
     if updated:
@@ -269,7 +321,7 @@ def run_available(spark: SparkSession, source_dir: str, checkpoint_dir: str, cfg
 
 def read_emails(spark: SparkSession, cfg: MailStreamConfig) -> DataFrame:
     """The maintained emails table."""
-    return _read(spark, cfg.path("emails"), EMAIL_STATE).select(*mail.EMAIL_COLUMNS)
+    return _read(spark, _email_path(spark, cfg), EMAIL_STATE).select(*mail.EMAIL_COLUMNS)
 
 
 def read_counts(spark: SparkSession, cfg: MailStreamConfig) -> DataFrame:
