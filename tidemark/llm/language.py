@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.optimise import Adam
-from tidemark.llm.sampling import fold, labelled_passages
+from tidemark.llm.sampling import fold, passages, sampled
 
 STRETCH = 128
 HIDDEN = 8
@@ -174,7 +174,8 @@ def identify(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str
     null or have no letter are ``und`` with score 0; so are all if no row has a label.
     """
     held_out = fold(F.col(key), FOLDS) == 0
-    examples = labelled_passages(docs.where(~held_out), key, text, lang, PASSAGES_PER_LANGUAGE, STRETCH)
+    chosen = sampled(docs.where(~held_out), key, lang, PASSAGES_PER_LANGUAGE)
+    examples = passages(chosen, key, text, lang, STRETCH)
     names, params = train(examples)
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     found = predict(F.col(text), names, params) if names else unknown

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.optimise import Adam
-from tidemark.llm.sampling import fold, labelled_passages
+from tidemark.llm.sampling import fold, passages, sampled
 
 DIMENSIONS = 32
 NONZERO = 4
@@ -156,8 +156,9 @@ def rate(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "t
     """
     held_out = fold(F.col(key), FOLDS) == HELD_OUT_FOLD
     marks = labels.select(F.col(key).alias("_key"), F.col(label).alias("_label"))
-    rows = docs.where(~held_out).select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(marks, "_key")
-    model = train(labelled_passages(rows, "_key", "_text", "_label", PASSAGES_PER_LABEL, PASSAGE_CHARS))
+    marks = sampled(marks.where(fold(F.col("_key"), FOLDS) != HELD_OUT_FOLD), "_key", "_label", PASSAGES_PER_LABEL)
+    rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(marks), "_key")
+    model = train(passages(rows, "_key", "_text", "_label", PASSAGE_CHARS))
     scored = docs.select(F.col(key), held_out.alias("held_out"),
                          score(F.col(text), model, docs.sparkSession).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
