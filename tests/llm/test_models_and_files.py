@@ -109,7 +109,6 @@ def test_plans_are_complete_and_optimal_when_small():
 def test_packed_pieces_hold_every_token_once(spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = documents() + [(99, "<|endoftext|> it's  two   spaces\n\n 123 ", None, None, None)]
     packed = packing.pack(table(spark, rows), packing.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))).collect()
     want = []

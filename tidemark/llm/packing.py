@@ -24,6 +24,8 @@ CAPACITY = 1024
 END_ID = 2
 # The split pattern of the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The vocabulary's special tokens, which its rank file leaves out.
+SPECIAL = {"<|endoftext|>": 50256}
 SEARCH_STEPS = 6000
 FILLING_STEPS = 300
 PIECES_PER_GROUP = 200_000
@@ -180,17 +182,17 @@ def token_pieces(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id",
                  capacity: int = CAPACITY) -> DataFrame:
     """The pieces of every document: key, piece, start, length, ids_crc32.
 
-    Strings that look like special tokens are ordinary text.  A null text is empty,
-    so its only token is the end mark.
+    A special token written out in a text becomes that token's id.  A null text is
+    empty, so its only token is the end mark.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import tiktoken
-        encoding = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
+        encoding = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens=SPECIAL)
         for batch in batches:
             rows = [(k, *piece) for k, t in zip(batch["k"], batch["t"])
-                    for piece in cut(np.array(encoding.encode_ordinary(t or "") + [END_ID]), capacity)]
+                    for piece in cut(np.array(encoding.encode(t or "", allowed_special="all") + [END_ID]), capacity)]
             out = pd.DataFrame(rows, columns=[key, "piece", "start", "length", "ids_crc32"])
             out[key] = out[key].astype(batch["k"].dtype)
             yield out
