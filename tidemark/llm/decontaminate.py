@@ -6,8 +6,9 @@ shared span of ``WINDOW`` words shares a fingerprint at the same place.  The
 documents' fingerprints are joined with those of the benchmark, and each hit is
 extended to the whole windows around it by comparing words.
 
-The benchmark index is broadcast.  It takes about 12 bytes per benchmark word:
-test sets are fixed and published, and do not grow with the corpus.
+The benchmark is searched in blocks of bounded size, whose indexes are broadcast
+one after another.  Most test sets fit into one block; a larger one costs another
+pass over the documents per block, not more memory.
 """
 
 from __future__ import annotations
@@ -19,14 +20,21 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.workdir import stored
+
 WINDOW = 13
 GRAM = 5
 CHUNK_WORDS = 1 << 18
 CHUNK_HITS = 1 << 16
-RESULT = "n_words long, n_hit long, items array<string>"
+BLOCK_CHARS = 1 << 24  # an index of about 50 MB, and of 130 MB at most
+RESULT = "n_words long, n_hit long, hit array<long>, items array<string>"
+
+# A text, and what earlier blocks found in it: covered spans and item ids.
+Row = tuple[str | None, Iterable[int] | None, Iterable[str] | None]
 
 # Lower-case letters, digits and everything outside ASCII, in UTF-8 bytes.
 _words = re.compile(rb"[0-9a-z\x80-\xff]+").findall
@@ -116,6 +124,18 @@ def index_benchmark(items: Iterable[tuple[object, str | None]]) -> BenchmarkInde
     return BenchmarkIndex(ids, words, np.concatenate(owner), grams)
 
 
+def in_blocks(items: Iterable[tuple[object, str | None]], chars: int = BLOCK_CHARS) -> Iterator[list[tuple]]:
+    """The items in lists of about ``chars`` characters; one empty list if there are none."""
+    block, size = [], 0
+    for item, text in items:
+        if size >= chars:
+            yield block
+            block, size = [], 0
+        block.append((item, text))
+        size += 1 + len(text or "")
+    yield block
+
+
 def _meetings(hashes: np.ndarray, at: np.ndarray, index: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple]:
     """Pairs of document and benchmark positions with equal hashes, in chunks."""
     known, places = index
@@ -149,50 +169,71 @@ def _matches(words: np.ndarray, index: BenchmarkIndex) -> Iterator[tuple[np.ndar
                 yield here[same], index.item_at[there[same]], size
 
 
-def search(texts: Iterable[str | None], index: BenchmarkIndex) -> Iterator[tuple[int, int, list[str]]]:
-    """Per text: its words, the words inside benchmark windows, and the items found."""
+def search(rows: Iterable[Row], index: BenchmarkIndex) -> Iterator[tuple[int, int, np.ndarray, list[str]]]:
+    """Per text: its words, those inside benchmark windows, their spans, and the items found.
+
+    Spans are word positions, start and end in turn.  Those of earlier blocks are merged in.
+    """
     gap = np.full(WINDOW, _DOCUMENT_GAP, np.uint64)
     waiting: list[np.ndarray] = []
+    before: list[tuple] = []
 
-    def flush() -> Iterator[tuple[int, int, list[str]]]:
+    def flush() -> Iterator[tuple[int, int, np.ndarray, list[str]]]:
         words = np.concatenate([gap, *[x for w in waiting for x in (w, gap)]])
         starts = np.cumsum([WINDOW] + [len(w) + WINDOW for w in waiting])
         covered = np.zeros(len(words) + 1, np.int64)
-        found: list[np.ndarray] = []
-        for at, items, size in _matches(words, index):
+        items: list[set[str]] = [set(() if known is None else known) for _, known in before]
+        for at, (spans, _) in zip(starts, before):
+            if spans is not None and len(spans):
+                np.add.at(covered, at + np.asarray(spans, np.int64), np.tile([1, -1], len(spans) // 2))
+        for at, found, size in _matches(words, index):
             np.add.at(covered, at, 1)
             np.add.at(covered, at + size, -1)
             text = np.searchsorted(starts, at, side="right") - 1
-            found.append(np.unique(np.stack([text, items]), axis=1))
-        hit = np.concatenate(([0], np.cumsum(np.cumsum(covered[:-1]) > 0)))
-        items: dict[int, set[int]] = {}
-        for text, item in (pair for part in found for pair in part.T.tolist()):
-            items.setdefault(text, set()).add(item)
-        for k, w in enumerate(waiting):
-            yield (len(w), int(hit[starts[k] + len(w)] - hit[starts[k]]),
-                   sorted(index.ids[i] for i in items.get(k, ())))
+            for k, item in np.unique(np.stack([text, found]), axis=1).T.tolist():
+                items[k].add(index.ids[item])
+        edges = np.flatnonzero(np.diff(np.cumsum(covered) > 0, prepend=False))
+        for at, w, names in zip(starts, waiting, items):
+            spans = edges[slice(*np.searchsorted(edges, [at, at + len(w) + 1]))] - at
+            yield len(w), int((spans[1::2] - spans[::2]).sum()), spans, sorted(names)
 
     size = 0
-    for text in texts:
+    for text, *known in rows:
         waiting.append(word_hashes(text))
+        before.append(tuple(known))
         size += len(waiting[-1]) + WINDOW
         if size >= CHUNK_WORDS:
             yield from flush()
-            waiting, size = [], 0
+            waiting, before, size = [], [], 0
     if waiting:
         yield from flush()
 
 
-def overlap(text: Column, benchmark: DataFrame, item: str = "item_id", item_text: str = "text") -> Column:
-    """``struct<n_words, n_hit, items>`` of a text against all rows of ``benchmark``."""
-    rows = benchmark.select(F.col(item), F.col(item_text)).toLocalIterator()
-    shared = benchmark.sparkSession.sparkContext.broadcast(index_benchmark(rows))
-
+def _search_block(index: Broadcast, text: Column, spans: Column, items: Column) -> Column:
     @F.pandas_udf(RESULT)
-    def searched(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(search(texts, shared.value)), columns=["n_words", "n_hit", "items"])
+    def searched(texts: pd.Series, spans: pd.Series, items: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(list(search(zip(texts, spans, items), index.value)),
+                            columns=["n_words", "n_hit", "hit", "items"])
+
+    return searched(text, spans, items)
 
-    return searched(text)
+
+def overlap(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
+            item_text: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """Each row of ``docs`` as ``row``, with ``found``: what it shares with ``benchmark``.
+
+    ``found`` is ``struct<n_words, n_hit, hit, items>``.  The state is stored between
+    blocks, so that no task holds more than one block's index.
+    """
+    items = benchmark.select(F.col(item), F.col(item_text)).toLocalIterator()
+    rows = docs.select(F.struct("*").alias("row"), F.lit(None).cast("array<long>").alias("hit"),
+                       F.lit(None).cast("array<string>").alias("items"))
+    for i, block in enumerate(in_blocks(items, block_chars)):
+        if i:
+            rows = stored(rows.select("row", "found.hit", "found.items"), "benchmark-overlap")
+        index = docs.sparkSession.sparkContext.broadcast(index_benchmark(block))
+        rows = rows.select("row", _search_block(index, F.col("row")[text], F.col("hit"), F.col("items")).alias("found"))
+    return rows
 
 
 def contaminated(found: Column) -> Column:
@@ -200,19 +241,21 @@ def contaminated(found: Column) -> Column:
     return (found["n_hit"] > 0) & (20 * found["n_hit"] >= found["n_words"])
 
 
-def report(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def report(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
+           block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Per row of ``docs``: words, hit words, items that occur, and the verdict.
 
     Null and empty texts have no words and are clean.  An empty benchmark hits nothing.
     """
-    found = docs.select(F.col(key), overlap(F.col(text), benchmark).alias("f"))
-    f = F.col("f")
-    return found.select(
-        key, f["n_words"].alias("n_words"), f["n_hit"].alias("n_hit"),
+    f = F.col("found")
+    return overlap(docs.select(key, text), benchmark, text, block_chars=block_chars).select(
+        F.col("row")[key].alias(key), f["n_words"].alias("n_words"), f["n_hit"].alias("n_hit"),
         F.size(f["items"]).cast("long").alias("n_items"),
         F.sha2(F.array_join(f["items"], ","), 256).alias("items_sha256"), contaminated(f).alias("contaminated"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
+                      block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, columns unchanged."""
-    return docs.where(~contaminated(overlap(F.col(text), benchmark)))
+    clean = overlap(docs, benchmark, text, block_chars=block_chars).where(~contaminated(F.col("found")))
+    return clean.select(*[F.col("row")[n].alias(n) for n in docs.columns])
