@@ -116,18 +116,12 @@ def display_names(parsed: DataFrame) -> DataFrame:
 def duplicate_messages(deduped: DataFrame) -> DataFrame:
     """Messages kept under two or more files, with those files.
 
-    Grouping is by a 64-bit hash of the message plus its length first, so the
-    shuffle carries small keys; the few colliding groups are then split by the
-    message itself, so the result stays exact.
+    Messages are compared by their SHA-256 digest, so only digests and file
+    names are shuffled.
     """
-    keyed = deduped.select("file", "message",
-                           F.xxhash64("message").alias("h"), F.length("message").alias("n"))
-    multi = (keyed.groupBy("h", "n").agg(F.count("*").alias("k"))
-             .where(F.col("k") > 1).select("h", "n"))
-    candidates = keyed.join(multi, ["h", "n"], "left_semi")
-    grouped = (candidates.groupBy("h", "n", "message")
-               .agg(F.sort_array(F.collect_list("file")).alias("files")))
-    return (grouped.where(F.size("files") > 1)
+    return (deduped.select("file", F.sha2("message", 256).alias("digest"))
+            .groupBy("digest").agg(F.sort_array(F.collect_list("file")).alias("files"))
+            .where(F.size("files") > 1)
             .select(F.get("files", 0).alias("first_file"),
                     F.size("files").cast("long").alias("n_files"), "files"))
 
@@ -141,28 +135,19 @@ def quarantine(raw: DataFrame, lo: int = 1999, hi: int = 2001) -> DataFrame:
 
     The kept copy of each file is chosen by a combinable minimum over
     (message, row id), so copies of one file, however many, are reduced on
-    the map side; rows are then matched to the kept copies by an equi-join on
-    the unique row id, which spreads evenly.  Row ids come from the scan
-    (partition index and position), so both branches see the same ids.
+    the map side; rows are then matched to the kept copies by one equi-join on
+    the unique row id, which spreads evenly.  ``raw`` must come straight from a
+    file scan: row ids are partition index and position, the same on both sides.
     """
     rows = raw.select("file", "message", F.monotonically_increasing_id().alias("_rid"))
     kept_ids = (rows.where(F.col("message").isNotNull())
                 .groupBy("file").agg(F.min(F.struct("message", "_rid")).alias("_k"))
                 .select(F.col("_k._rid").alias("_rid"), F.lit(True).alias("_kept")))
-    labelled = rows.join(kept_ids, "_rid", "left")
-    dropped = (labelled.where(F.col("_kept").isNull())
-               .select("file",
-                       F.when(F.col("message").isNull(), F.lit("null_message"))
-                       .otherwise(F.lit("duplicate_file")).alias("reason"),
-                       "message"))
-    dated = (labelled.where(F.col("_kept"))
-             .select("file", "message",
-                     mf.parse_mail_date(mf.loose_header(mf.unescape_newlines("message"), "Date"))
-                     .alias("date_time")))
-    year = mf.calendar_year("date_time")
-    set_aside = (dated.where(F.col("date_time").isNull() | ~year.between(lo, hi))
-                 .select("file",
-                         F.when(F.col("date_time").isNull(), F.lit("no_date"))
-                         .otherwise(F.lit("out_of_range")).alias("reason"),
-                         "message"))
-    return dropped.unionByName(set_aside)
+    sent = mf.parse_mail_date(mf.loose_header(mf.unescape_newlines("message"), "Date"))
+    dated = rows.join(kept_ids, "_rid", "left").select(
+        "file", "message", "_kept", F.when(F.col("_kept"), mf.calendar_year(sent)).alias("_year"))
+    reason = (F.when(F.col("message").isNull(), "null_message")
+              .when(F.col("_kept").isNull(), "duplicate_file")
+              .when(F.col("_year").isNull(), "no_date")
+              .when(~F.col("_year").between(lo, hi), "out_of_range"))
+    return dated.select("file", reason.alias("reason"), "message").where(F.col("reason").isNotNull())
