@@ -151,3 +151,31 @@ def test_batch_stopped_half_way_and_run_again(spark, tmp_store, monkeypatch):
     mail_stream.apply_batch(spark, second, 1, broken)
     assert _state(spark, broken) == _state(spark, clean)
     assert rows_of_spark(mail_stream.read_sentences(spark, broken)) == rows_of_spark(mail_stream.read_sentences(spark, clean))
+
+
+@pytest.mark.parametrize("table", ["emails", "counts", "keywords"])
+def test_partitions_lost_while_replaced_come_back(spark, tmp_store, monkeypatch, table):
+    """A batch dies when the old partitions are gone and the new ones not yet in place."""
+    first, second = (spark.createDataFrame(rows, schemas.MAIL_RAW) for rows in (ROWS, LATE))
+    cfg = _config(tmp_store, "state")
+    mail_stream.apply_batch(spark, first, 0, cfg)
+    replace = mail_stream._replace_pending
+
+    def dying(spark, path):
+        if table not in os.path.basename(path) or not os.path.exists(f"{path}.pending"):
+            return replace(spark, path)
+        columns = {"emails": ["month", "bucket"], "counts": ["month"], "keywords": []}[table]
+        for values in spark.read.parquet(f"{path}.pending/rows").select(*columns).distinct().collect():
+            mail_stream._delete(spark, mail_stream._partition_path(path, columns, tuple(values)))
+        raise RuntimeError("died while replacing")
+
+    monkeypatch.setattr(mail_stream, "_replace_pending", dying)
+    with pytest.raises(RuntimeError, match="died while replacing"):
+        mail_stream.apply_batch(spark, second, 1, cfg)
+    monkeypatch.setattr(mail_stream, "_replace_pending", replace)
+    mail_stream.apply_batch(spark, second, 1, cfg)
+
+    emails, counts, top, ks = _batch_result(spark, ROWS + LATE, 1)
+    assert _state(spark, cfg) == tuple(map(rows_of_spark, (emails, counts, top)))
+    got = mail_stream.read_sentences(spark, cfg)
+    assert rows_of_spark(got) == rows_of_spark(ks.select(*got.columns))

@@ -25,13 +25,14 @@ Exactly once: the stream's checkpoint records which files each batch read,
 and every step of :func:`apply_batch` is idempotent (a minimum per file, and
 counts recomputed from the stored tables and the batch; the keyword table is
 written last, so a replay still sees which months need rebuilding), so a
-batch re-run after a failure gives the same tables.  Merged partitions are checkpointed
-before they overwrite their own source partitions, so no plan reads a path
-it is replacing.
+batch re-run after a failure gives the same tables.  New partitions are stored
+whole beside a table before they replace its own, so no plan reads a path it is
+replacing, and the next batch first completes a replacement that was cut off.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -127,23 +128,59 @@ def _partition_path(path: str, columns: list[str], values: tuple) -> str:
 
 
 def _overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, columns: list[str],
-                          touched: list[tuple], schema, cluster: bool = True) -> None:
+                          touched: list[tuple], cluster: bool = True) -> None:
     """Replace exactly the ``touched`` partitions of ``path`` with ``df``'s rows.
 
-    ``df`` must not read ``path`` (checkpoint it first).  A touched partition
-    that receives no rows is replaced by an empty one.  With ``cluster`` rows
-    are clustered by the partition columns first, so each partition is written
+    Without ``columns`` the table is replaced whole.  ``df`` may read ``path``: its
+    rows are stored beside the table before any file there is replaced.  A touched
+    partition that receives no rows is replaced by an empty one.  With ``cluster``
+    rows are clustered by the partition columns first, so each partition is written
     as one file; that is for the state tables whose partitions stay a bounded
     size (a bucket of a month's files, a month of counts, a year of trends).
     """
-    written = {tuple(r) for r in df.select(*columns).distinct().collect()}
-    out = df.repartition(*columns) if cluster else df
+    pending = f"{path}.pending"
+    df.write.mode("overwrite").parquet(f"{pending}/rows")
+    _note(spark, pending, json.dumps({"columns": columns, "touched": touched, "cluster": cluster}))
+    _replace_pending(spark, path)
+    _delete(spark, f"{pending}/note")
+    _delete(spark, pending)
+
+
+def _note(spark: SparkSession, pending: str, text: str) -> None:
+    """Say what is to be done with the rows stored in ``pending``; an empty text means nothing."""
+    spark.range(1).select(F.lit(text).alias("value")).write.mode("overwrite").text(f"{pending}/note")
+
+
+def _replace_pending(spark: SparkSession, path: str) -> bool:
+    """Carry out the replacement stored beside ``path``, if there is one.
+
+    Doing it again gives the same table, however far an earlier attempt came.
+    """
+    pending = f"{path}.pending"
+    if not _exists(spark, f"{pending}/note/_SUCCESS"):
+        return False
+    note = spark.read.text(f"{pending}/note").first()
+    if note is None or not note["value"]:
+        return False
+    todo = json.loads(note["value"])
+    columns, rows = todo["columns"], spark.read.parquet(f"{pending}/rows")
+    out = rows.repartition(*columns) if todo["cluster"] else rows
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*columns).parquet(path))
-    empty = spark.createDataFrame([], schema).drop(*columns)
-    for values in touched:
-        if tuple(values) not in written:
-            empty.write.mode("overwrite").parquet(_partition_path(path, columns, tuple(values)))
+    if todo["touched"]:
+        written = {tuple(r) for r in rows.select(*columns).distinct().collect()}
+        empty = spark.createDataFrame([], rows.schema).drop(*columns)
+        for values in map(tuple, todo["touched"]):
+            if values not in written:
+                empty.write.mode("overwrite").parquet(_partition_path(path, columns, values))
+    return True
+
+
+def _complete_replacements(spark: SparkSession, cfg: MailStreamConfig) -> None:
+    """Finish what a batch that was cut off had begun to replace."""
+    for path in (_email_path(spark, cfg), *map(cfg.path, ("counts", "trends", "sentences", "keywords"))):
+        if _replace_pending(spark, path):
+            _note(spark, f"{path}.pending", "")
 
 
 def _tokens_of(emails: DataFrame, stop: list[str], lo: int, hi: int) -> DataFrame:
@@ -176,6 +213,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, cfg: MailS
     with the same tables as one clean run.
     """
     checkpoint_root(spark)
+    _complete_replacements(spark, cfg)
     _use_buckets(spark, cfg)
     email_path = _email_path(spark, cfg)
     diff_dir = cfg.path(f"diffs/batch_id={batch_id}")
@@ -189,8 +227,13 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, cfg: MailS
                .withColumn("bucket", _bucket(cfg.buckets))
                ).cache()
         touched = sorted(r[0] for r in raw.select("bucket").distinct().collect())
+        month_or_none = F.coalesce("month", F.lit(""))
         stored = _read(spark, email_path, EMAIL_STATE).where(F.col("bucket").isin(touched))
-        before = stored.join(raw.select("file"), "file", "left_semi").cache()
+        # Only file names are read to find the months that hold the batch's files.
+        held = (stored.select("file", month_or_none.alias("m")).join(raw.select("file"), "file", "left_semi")
+                .select("m").distinct())
+        months = sorted(r["m"] for r in held.collect())
+        before = stored.where(month_or_none.isin(months)).join(raw.select("file"), "file", "left_semi").cache()
         new_rows, old_rows = _diff(raw, before)
         old_rows.write.mode("overwrite").parquet(f"{diff_dir}/old")
         new_rows.write.mode("overwrite").parquet(f"{diff_dir}/new")
@@ -217,8 +260,7 @@ def _apply_changes(spark: SparkSession, cfg: MailStreamConfig, batch_id: int, em
     in_parts = stored["month"].eqNullSafe(parts["month"]) & (stored["bucket"] == parts["bucket"])
     kept = (stored.join(F.broadcast(parts), in_parts, "left_semi")
             .join(new_rows.select("file"), "file", "left_anti"))
-    merged = kept.unionByName(new_rows).checkpoint(eager=True)
-    _overwrite_partitions(spark, merged, email_path, ["month", "bucket"], touched, EMAIL_STATE)
+    _overwrite_partitions(spark, kept.unionByName(new_rows), email_path, ["month", "bucket"], touched)
 
     email_months = sorted({m for m, _ in touched if m is not None and cfg.lo <= int(m[:4]) <= cfg.hi})
     trend_years: list[int] = []
@@ -238,16 +280,15 @@ def _apply_changes(spark: SparkSession, cfg: MailStreamConfig, batch_id: int, em
                       .unionByName(delta.where(F.col("month").isin(pending)))
                       .groupBy("month", "token").agg(F.sum("freq").alias("freq"))
                       .where(F.col("freq") > 0)
-                      .withColumn("applied_batch", F.lit(batch_id).cast("long"))).checkpoint(eager=True)
-            _overwrite_partitions(spark, summed, count_path, ["month"], [(m,) for m in pending], COUNT_LOG)
+                      .withColumn("applied_batch", F.lit(batch_id).cast("long")))
+            _overwrite_partitions(spark, summed, count_path, ["month"], [(m,) for m in pending])
         delta.unpersist()
         trend_years = sorted({int(m[:4]) for m in months})
         if trend_years and ("trends" in cfg.maintain or "sentences" in cfg.maintain):
             counts = _read(spark, count_path, COUNT_LOG).select("month", "token", "freq")
             year_counts = counts.where(F.substring("month", 1, 4).cast("int").isin(trend_years))
-            fresh = trends.keyword_trends(year_counts, cfg.top_n).checkpoint(eager=True)
-            _overwrite_partitions(spark, fresh, cfg.path("trends"), ["year"], [(y,) for y in trend_years],
-                                  schemas.TRENDS)
+            _overwrite_partitions(spark, trends.keyword_trends(year_counts, cfg.top_n), cfg.path("trends"), ["year"],
+                                  [(y,) for y in trend_years])
 
     if "sentences" in cfg.maintain and cfg.lexicon is not None:
         refresh_sentences(spark, cfg, trend_years, email_months, new_rows, old_rows)
@@ -292,9 +333,8 @@ def refresh_sentences(spark: SparkSession, cfg: MailStreamConfig, trend_years: l
         result = result.unionByName(p)
     touched = [(int(m[:4]), m) for m in rebuilt + updated]
     # A month of keyword sentences can be large, so it is written by many tasks.
-    _overwrite_partitions(spark, result.checkpoint(eager=True), cfg.path("sentences"), ["year", "month"],
-                          touched, schemas.KEYWORD_SENTENCES, cluster=False)
-    keywords.write.mode("overwrite").parquet(kw_path)
+    _overwrite_partitions(spark, result, cfg.path("sentences"), ["year", "month"], touched, cluster=False)
+    _overwrite_partitions(spark, keywords, kw_path, [], [], cluster=False)
 
 
 def start(spark: SparkSession, source_dir: str, checkpoint_dir: str, cfg: MailStreamConfig,
