@@ -1,11 +1,13 @@
 """Secrets in text: sure patterns, and weak candidates linked to their other parts.
 
 Assignments, access-key ids and long hex strings are reported wherever they
-stand.  A random-looking token alone is too weak.  It is reported only when an
-access identifier (user name, client id, key id) stands in the same scope, that
-is within ``SCOPE`` characters; the identifier and any endpoint there (URL,
-host) are then reported too.  All of it is Spark expressions on one row, so a
-text needs no join and may hold any number of candidates.
+stand.  A random-looking token alone is too weak.  It is reported only when a
+complementary part stands in the same scope, that is within ``SCOPE``
+characters: an access identifier (user name, client id, key id) or an endpoint
+(URL, host), which may also hold the token.  These parts are then reported too.
+Paths and titles are common near and in URLs, so a token that only an endpoint
+supports must not read like words.  All of it is Spark expressions on one row, so
+a text needs no join and may hold any number of candidates.
 """
 
 from __future__ import annotations
@@ -22,13 +24,19 @@ KINDS = (*BASE_KINDS, "identifier", "secret", "endpoint")
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"
-IDENTIFIER = (r"""(?i:user_?name|user|login|client_?id|account_?id|access_?key_?id|account)["']?"""
-              r"""\x20*[:=]\x20*["']?[A-Za-z0-9@_.-]{3,64}""")
+# The name in ``scheme://name:password@host`` is no identifier with a value.
+IDENTIFIER = (r"""(?i:user_?name|user|login|client_?id|account_?id|access_?key_?id|account)(?<!://[^\s/:@]{1,64})"""
+              r"""["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.-]{3,64}""")
 # A token of 20 characters or more with lower case, upper case and a digit.
 SECRET = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[A-Z0-9+/_-]{0,40}[a-z])(?=[a-z0-9+/_-]{0,40}[A-Z])"
           r"[A-Za-z0-9+/_-]{20,}={0,2}")
-ENDPOINT = (r"""(?i:(?:https?|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp|ftp)://[^\s"'<>]+"""
+ENDPOINT = (r"""(?i:(?:https?|jdbc:[a-z]+|(?<![a-z0-9])[a-z0-9][a-z0-9+.-]{1,30})://[^\s"'<>]+"""
             r"""|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[a-z0-9.-]+\.[a-z]{2,})""")
+# Inside an endpoint a slash ends a token, except in a value such as a password.
+HELD = (r"(?:(?<=[:=,;])(?!//|[0-9]+/)[A-Za-z0-9+/_%-]{20,}|(?<![A-Za-z0-9+_%-])[A-Za-z0-9+_%-]{20,})={0,2}")
+# Changes of character class that words joined by signs or capitals seldom have.
+CHANGE = r"(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[0-9]|(?<=[0-9])[A-Za-z]"
+MIN_CHANGES = 3
 
 
 def base_spans(text: Column) -> Column:
@@ -41,32 +49,58 @@ def base_spans(text: Column) -> Column:
     return F.concat(assign, access, sp.find(text, HEX, "hex", when=text.rlike(HEX)))
 
 
+def unlike_words(value: Column) -> Column:
+    """Whether a token mixes lower case, upper case and digits as random ones do."""
+    plain = F.regexp_replace(value, "%[0-9A-Fa-f]{2}", "-")
+    return (plain.rlike("[a-z]") & plain.rlike("[A-Z]") & plain.rlike("[0-9]")
+            & (F.regexp_count(plain, F.lit(CHANGE)) >= MIN_CHANGES))
+
+
+def held_secrets(endpoints: Column) -> Column:
+    """Random-looking tokens inside the endpoints, such as passwords and signatures."""
+    def inside(e: Column) -> Column:
+        found = F.filter(sp.find(e["value"], HELD, "secret"), lambda s: unlike_words(s["value"]))
+        return F.transform(found, lambda s: F.struct(
+            s["kind"].alias("kind"), (e["start"] + s["start"]).alias("start"),
+            (e["start"] + s["end"]).alias("end"), s["value"].alias("value")))
+
+    return F.flatten(F.transform(endpoints, inside))
+
+
 def linked_spans(text: Column, base: Column) -> Column:
     """Weak identifiers, secrets and endpoints whose complementary parts are near.
 
     A base access-key id also serves as an identifier.  Spans that overlap a base
-    span are left out.
+    span are left out, but such an endpoint still supports the secrets near it.
     """
-    near = lambda parts, kind: sp.near(parts, lambda s: s["kind"] == kind, SCOPE)
-    weak_secrets = sp.outside(sp.find(text, SECRET, "secret"), base)
+    near = lambda parts, wanted: sp.near(parts, wanted, SCOPE)
+    is_kind = lambda kind: lambda s: s["kind"] == kind
+    is_random = lambda s: (s["kind"] == "secret") & unlike_words(s["value"])
 
-    def link(secrets: Column) -> Column:
+    def link(free: Column, held: Column, ends: Column) -> Column:
         names = sp.outside(sp.find(text, IDENTIFIER, "identifier", when=text.rlike(r"[:=]")), base)
         keys = F.transform(F.filter(base, lambda s: s["kind"] == "access"), lambda s: F.struct(
             F.lit("identifier").alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
             F.lit(None).cast("string").alias("value")))
-        ends = sp.outside(sp.find(text, ENDPOINT, "endpoint", when=text.rlike(r"[:=]")), base)
-        apart = sp.let(F.concat(names, ends), lambda o: F.concat(o, sp.outside(secrets, o)))
+        apart = sp.let(names, lambda n: F.concat(
+            n, ends, sp.outside(free, F.concat(n, ends)), sp.outside(held, n)))
         parts = sp.by_start(F.concat(apart, keys), KINDS)
         return sp.let(parts, lambda p: sp.let(
-            F.arrays_zip(p.alias("span"), near(p, "identifier").alias("named"), near(p, "secret").alias("keyed")),
+            F.arrays_zip(p.alias("span"), near(p, is_kind("identifier")).alias("named"),
+                         near(p, is_kind("secret")).alias("keyed"), near(p, is_random).alias("sure"),
+                         near(p, is_kind("endpoint")).alias("placed")),
             lambda z: F.transform(F.filter(z, lambda x: (
-                ((x["span"]["kind"] == "secret") & x["named"])
+                ((x["span"]["kind"] == "secret") & (x["named"] | (x["placed"] & unlike_words(x["span"]["value"]))))
                 | ((x["span"]["kind"] == "identifier") & x["keyed"])
-                | ((x["span"]["kind"] == "endpoint") & x["named"] & x["keyed"]))
+                | ((x["span"]["kind"] == "endpoint") & (x["sure"] | (x["named"] & x["keyed"]))))
                 & x["span"]["value"].isNotNull()), lambda x: x["span"])))
 
-    return sp.let(weak_secrets, lambda s: F.when(F.size(s) == 0, sp.no_spans()).otherwise(link(s)))
+    ends = sp.find(text, ENDPOINT, "endpoint", when=text.rlike(r"[:=]"))
+    parts = sp.let(ends, lambda e: F.struct(
+        sp.outside(sp.find(text, SECRET, "secret"), base).alias("free"),
+        sp.outside(held_secrets(e), base).alias("held"), e.alias("ends")))
+    return sp.let(parts, lambda x: F.when(F.size(x["free"]) + F.size(x["held"]) == 0, sp.no_spans()).otherwise(
+        sp.outside(link(x["free"], x["held"], x["ends"]), base)))
 
 
 def all_spans(text: Column) -> Column:
