@@ -20,6 +20,12 @@ WHITE_SPACE = r"[ \t-\r]+"
 MIN_WORDS = 50
 SAMPLE_ROWS = 500
 FEW_REPEATS = 16
+# Scripts that put no spaces between words.  All lie above U+0E00, a much cheaper test, so it goes first.
+UNSPACED = r"[\x{E00}-\x{10FFFF}&&[" + "".join(rf"\p{{Is{s}}}" for s in (
+    "Han", "Hiragana", "Katakana", "Bopomofo", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan", "Javanese", "Balinese",
+    "Tai_Le", "New_Tai_Lue", "Tai_Tham")) + "]]"
+# Characters of such a script that count as one word, where words are needed as a scale.
+UNSPACED_WORD = 4
 
 
 @dataclass(frozen=True)
@@ -44,11 +50,23 @@ _letters = _share_of_text(r"[^\p{L}]+")
 _constant = lambda text, m: F.lit(1)
 _characters = lambda text, m: F.length(text)
 
+
+def _odd_word_length(text: Column, m: Column) -> Column:
+    """Mean below 2.5, or above 15 among the words of scripts that put spaces between them."""
+    return ((m["word_chars"] < 2.5 * m["n_words"])
+            | (m["word_chars"] - m["unspaced_chars"] > 15 * (m["n_words"] - m["n_unspaced"])))
+
+
+def _few_letters(text: Column, m: Column) -> Column:
+    """Letters with their vowel signs and accents make up less than 0.6 of what is not white space."""
+    return F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")) < 0.6 * m["word_chars"]
+
+
 RULES = (
-    Rule("word_length", lambda t, m: ~(m["word_chars"] / m["n_words"]).between(2.5, 15), _constant),
-    Rule("symbols", lambda t, m: m["n_symbols"] > 0.1 * m["n_words"], _constant),
+    Rule("word_length", _odd_word_length, _constant),
+    Rule("symbols", lambda t, m: m["n_symbols"] > 0.1 * (m["n_words"] + m["unspaced_chars"] / UNSPACED_WORD), _constant),
     Rule("repeated_lines", lambda t, m: m["n_dup_lines"] > 0.5 * m["n_lines"], _constant),
-    Rule("few_letters", lambda t, m: _letters(t) < 0.6, _characters),
+    Rule("few_letters", _few_letters, _characters),
     Rule("upper_case", lambda t, m: _upper(t) > 0.4 * _letters(t), lambda t, m: 2 * F.length(t)),
     Rule("same_words", lambda t, m: m["n_distinct"] < 0.08 * m["n_words"] / (1 + m["n_words"] / 2000), _constant),
 )
@@ -89,20 +107,27 @@ def measures(text: Column) -> Column:
     """Counts of one text; a null text counts as empty.
 
     ``n_repeat_words`` counts words in repeated 3-word windows, ``n_dup_lines``
-    the lines with a word that equal an earlier line.
+    the lines with a word that equal an earlier line.  ``n_unspaced`` and
+    ``unspaced_chars`` count the words that hold letters of a script without
+    spaces, and their characters.
     """
     text = F.coalesce(text, F.lit(""))
     words = F.array_remove(F.split(text, WHITE_SPACE, -1), "")
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^ \t-\r]"))
     long = lambda c, name: c.cast("long").alias(name)
-    return let(words, lambda w: let(lines, lambda li: F.struct(
+    unspaced = lambda w: F.when(text.rlike(UNSPACED), F.filter(w, lambda word: word.rlike(UNSPACED))).otherwise(
+        F.array().cast("array<string>"))
+    parts = lambda w: F.struct(lines.alias("lines"), unspaced(w).alias("unspaced"))
+    return let(words, lambda w: let(parts(w), lambda p: F.struct(
         long(F.size(w), "n_words"),
         long(F.length(F.array_join(w, "")), "word_chars"),
         long(F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")), "n_symbols"),
-        long(F.size(li) - F.size(F.array_distinct(li)), "n_dup_lines"),
+        long(F.size(p["lines"]) - F.size(F.array_distinct(p["lines"])), "n_dup_lines"),
         long(_repeated_words(w), "n_repeat_words"),
-        long(F.size(li), "n_lines"),
-        long(F.size(F.array_distinct(w)), "n_distinct"))))
+        long(F.size(p["lines"]), "n_lines"),
+        long(F.size(F.array_distinct(w)), "n_distinct"),
+        long(F.size(p["unspaced"]), "n_unspaced"),
+        long(F.length(F.array_join(p["unspaced"], "")), "unspaced_chars"))))
 
 
 def base_failed(m: Column) -> Column:
