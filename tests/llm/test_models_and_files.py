@@ -106,6 +106,12 @@ def test_plans_are_complete_and_optimal_when_small():
         assert sum(n for _, n in found) == fewest(items, 20)
 
 
+def test_plan_fills_sequences_whose_small_sizes_are_used_up():
+    found = packing.plan({50: 1, 40: 2, 30: 1, 20: 1, 15: 1, 2: 1}, 100)
+    assert sorted(s for f, n in found for s in f * n) == [2, 15, 20, 30, 40, 40, 50]
+    assert sum(n for _, n in found) == 2
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))

@@ -79,6 +79,13 @@ def fillings(room: int, counts: dict[int, int], spare: int) -> list[tuple[int, F
     def largest(limit: int) -> int:
         return max((mask & ((2 << limit) - 1)).bit_length() - 1, 0) if limit > 0 else 0
 
+    def complete(left: int, chosen: Filling) -> bool:
+        """Whether no size with copies left fits into what is left."""
+        size = largest(left)
+        while size and chosen.count(size) >= counts[size]:
+            size = largest(size - 1)
+        return not size
+
     def extend(left: int, top: int, skipped: int, chosen: Filling) -> None:
         nonlocal steps
         size = largest(min(left, top))
@@ -88,7 +95,7 @@ def fillings(room: int, counts: dict[int, int], spare: int) -> list[tuple[int, F
                 extend(left - size, size, skipped, (*chosen, size))
                 skipped = size
             size = largest(size - 1)
-        if (not skipped or left < skipped) and left <= spare and largest(left) == 0 or not chosen and not found:
+        if (not skipped or left < skipped) and left <= spare and complete(left, chosen) or not chosen and not found:
             found.append((left, chosen))
 
     extend(room, room, 0, ())
