@@ -29,13 +29,20 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 LOOSE_PHONE = r"(?<![0-9A-Za-z.,$€£#-])\(?[0-9][0-9\x20()./-]{5,22}[0-9](?![0-9A-Za-z])"
+# One number written in usual groups, for texts where the loose form runs on into the next number.
+GROUPED_PHONE = (r"(?<![0-9A-Za-z.,$€£#-])(?:\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-][0-9]{4}"
+                 r"|\(?0[0-9]{2}\)?[\x20.-]?[0-9]{4}[\x20.-][0-9]{4}|\(?0[0-9]{4}\)?[\x20.-]?[0-9]{6}"
+                 r"|0[0-9]{3}(?:[\x20.-][0-9]{2}){3}|[0-9]{3}\x20[0-9]{3}\x20[0-9]{3})(?![0-9A-Za-z])")
 SHORT_PHONE = r"(?<![0-9])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])"
 LOOSE_EMAIL = (r"[A-Za-z0-9._%+-]{1,64}\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]{1,63}"
                r"(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]{1,63}){1,8}")
 
 # Formats to learn from; # is any digit.
 PHONES = ("call (###) ###-####", "tel. ###-###-####", "###.###.####", "phone 0## #### ####", "fax: 0#### ######",
-          "mobile ### ### ####", "(0##) ####-####", "contact ###-####", "reach me at ### ####", "0### ## ## ##")
+          "mobile ### ### ####", "(0##) ####-####", "contact ###-####", "reach me at ### ####", "0### ## ## ##",
+          "call (###) ###-#### (###) ###-####", "###-###-#### / ###-###-####", "phone 0## #### #### 0## #### ####")
+# More digits than this are two numbers run together.
+MOST_DIGITS = 12
 ADDRESSES = ("mail ann.lee (at) host (dot) com", "kim## [at] mail#.org", "write to j-doe @ site.net", "bob(at)web.example.com")
 NOT_PHONES = ("on 20##-0#-1#", "version ##.##.#", "release #.##.##", "dated 1#/0#/20##", "isbn 978-#-##-######-#", "version ##.##.####", "order ########",
               "invoice ##########", "pages ### - ####", "from 19## - 20##", "id ####-####-####-####", "at ##.#### / ##.####",
@@ -73,6 +80,7 @@ def base_spans(text: Column) -> Column:
 def candidates(text: Column) -> Column:
     """Every span that might be personal data; spans of different generators may overlap."""
     return F.concat(sp.find(text, LOOSE_PHONE, "phone", when=text.rlike("[0-9]")),
+                    sp.find(text, GROUPED_PHONE, "phone", when=text.rlike("[0-9]")),
                     sp.find(text, SHORT_PHONE, "phone", when=text.rlike("[0-9]")),
                     sp.find(text, LOOSE_EMAIL, "email", when=text.rlike(r"@|[(\[]at[)\]]")))
 
@@ -106,6 +114,7 @@ def train(spark: SparkSession) -> dict[str, tuple[list[Node], float]]:
         c == "#", F.substring(F.col("d"), 19 - i % 17, F.lit(1))).otherwise(c)), "")
     texts = examples.select("id", "f.kind", "f.good", F.concat(F.lit("and "), written, F.lit(" then")).alias("text"))
     found = (texts.select("*", F.explode(candidates(F.col("text"))).alias("span")).where("span.kind = kind")
+             .withColumn("good", F.when(F.length(_digits(F.col("span.value"))) > MOST_DIGITS, 0).otherwise(F.col("good")))
              .select("id", "kind", "good", F.array(*features(F.col("text"), F.col("span"))).alias("x")).collect())
     models = {}
     for kind in ("phone", "email"):
