@@ -5,12 +5,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.llm import (credentials, decontaminate, language, packing, personal_data, quality_model,
-                          quality_rules, repeated_passages, simhash, warc)
+from tidemark.llm import (byte_pairs, credentials, decontaminate, language, manifest, packing, personal_data,
+                          quality_model, quality_rules, repeated_passages, simhash, spelling, warc)
+from tidemark.llm.sampling import fold
 from tidemark.llm.tables import read
 
 
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
 def rank_file() -> str:
     """The byte-level vocabulary's rank file in the folder ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -64,3 +69,35 @@ def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document an earlier one has too, and the digest of the rest."""
     return repeated_passages.remove(read(spark, tables_dir, "documents")).drop("kept_text")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's tokens and of the text they decode to."""
+    return byte_pairs.round_trip(read(spark, tables_dir, "documents"), packing.read_ranks(rank_file()))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of the corpus with the more common word that each is a variant of.
+
+    One in 97 words of a document is misspelt on purpose first, chosen by a hash of both:
+    it loses one letter.
+    """
+    return spelling.variants(spelling.word_counts(read(spark, tables_dir, "documents"), misspelt_one_in=97))
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place in a Merkle manifest of the corpus, checked against a copy.
+
+    In the copy every fifth document, by a hash of its id, has its text in lower case.  Such a
+    document's proof must not lead to the manifest's root, unless its text has no capitals.
+    """
+    docs = read(spark, tables_dir, "documents")
+    changed = F.when(fold(F.col("doc_id"), 5) == 0, F.translate("text", UPPER, UPPER.lower())).otherwise(F.col("text"))
+    leaves = docs.select(
+        "doc_id", "source", manifest.digest("doc_id", "source", "lang", "n_chars", "text").alias("leaf"),
+        manifest.digest("doc_id", "source", "lang", "n_chars", changed).alias("copy"))
+    siblings = F.flatten(F.transform("proof", lambda level: level["siblings"]))
+    return (manifest.prove(leaves, "source", "doc_id")
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+                    manifest.fold("copy", "proof").alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
