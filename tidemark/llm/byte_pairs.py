@@ -12,7 +12,6 @@ are never tried again.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -24,9 +23,9 @@ from pyspark.sql import functions as F
 
 # The split pattern of the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 400_000  # pieces and token pairs that a worker keeps; their results do not depend on it
+REMEMBERED = 250_000  # pieces and token pairs that a worker keeps; their results do not depend on it
 REMEMBERED_CHARS = 64
-IDS_PER_BATCH = 2_000_000
+IDS_PER_BATCH = 500_000
 
 
 def merged(piece: bytes, ranks: dict[bytes, int], below: int) -> list[bytes]:
@@ -41,14 +40,14 @@ def merged(piece: bytes, ranks: dict[bytes, int], below: int) -> list[bytes]:
 
 
 class Remembered(dict):
-    """The ids of pieces already met; short ones are kept, and all are dropped when there are many."""
+    """The ids of pieces already met, as 32-bit numbers; short ones are kept, and all are dropped when there are many."""
 
     def __init__(self, encode: Callable[[bytes], list[int]]) -> None:
         super().__init__()
         self.encode = encode
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = tuple(self.encode(piece.encode()))
+    def __missing__(self, piece: str) -> bytes:
+        ids = np.array(self.encode(piece.encode()), np.int32).tobytes()
         if len(piece) <= REMEMBERED_CHARS:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -80,7 +79,7 @@ class Codec:
         for token, rank in usable.items():
             self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}  # by both ids in one number
         self.pieces = Remembered(self.encode_piece)
         self.pattern = regex.compile(self.split)
 
@@ -89,7 +88,7 @@ class Codec:
         come before the merges that made them."""
         if len(self.pairs) >= REMEMBERED:
             self.pairs.clear()
-        holds = self.pairs[a, b] = self._border_holds(a, b)
+        holds = self.pairs[a << 32 | b] = self._border_holds(a, b)
         return holds
 
     def _border_holds(self, a: int, b: int) -> bool:
@@ -124,7 +123,7 @@ class Codec:
         at, token, before = 0, ahead[0], -1
         while True:
             end = at + len(tokens[token])
-            holds = end not in dead and (before < 0 or pairs.get((before, token)))
+            holds = end not in dead and (before < 0 or pairs.get(before << 32 | token))
             if holds is None:
                 holds = self.compatible(before, token)
             if holds:
@@ -146,7 +145,7 @@ class Codec:
         """The ids of a whole text; special tokens written in it are ordinary text."""
         if not hasattr(self, "automaton"):
             self._prepare()
-        return np.fromiter(chain.from_iterable(map(self.pieces.__getitem__, self.pattern.findall(text))), np.int32)
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, self.pattern.findall(text))), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that ``ids`` stand for."""
