@@ -28,6 +28,13 @@ def addresses(field: Column | str) -> Column:
     return F.transform(F.filter(runs, lambda r: F.contains(r, F.lit("@"))), F.lower)
 
 
+def correspondents(parsed: DataFrame) -> DataFrame:
+    """Strictly parsed mail with ``src``, its first sender address, and ``dsts``, the
+    distinct To addresses."""
+    return parsed.select("file", F.get(addresses("sender_email"), 0).alias("src"),
+                         F.array_distinct(addresses("recipient_email")).alias("dsts"), "date_time", "subject")
+
+
 def edges(parsed: DataFrame) -> DataFrame:
     """Weighted directed edges from the first sender address to each distinct
     To address, with the first and last UTC month of the pair's mail."""

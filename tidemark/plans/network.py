@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import mail, network, sentiment
+from tidemark.operators import communities, influence, mail, network, sentiment
 from tidemark.plans import common
 from tidemark.plans import sentiment as sentiment_jobs
+from tidemark.workdir import stored
 
 
 def strict_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,3 +40,13 @@ def flagged_sender_neighbours(spark: SparkSession, tables_dir: str, min_accelera
 def sender_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected groups of addresses, labelled by their smallest address."""
     return network.connected_components(sender_edges(spark, tables_dir))
+
+
+def sender_influence(spark: SparkSession, tables_dir: str, damping: float = 0.85) -> DataFrame:
+    """Each address's influence: mail from influential senders counts for more."""
+    return influence.influence(stored(sender_edges(spark, tables_dir), "sender-edges"), damping)
+
+
+def sender_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Circles of addresses that write mostly to each other."""
+    return communities.communities(stored(sender_edges(spark, tables_dir), "sender-edges"))
