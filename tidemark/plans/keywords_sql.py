@@ -83,3 +83,10 @@ SELECT month, rank, token, CAST(a AS BIGINT) AS freq, CAST(b AS BIGINT) AS earli
        CAST(date_diff('month', CAST(month || '-01' AS DATE), first) AS INTEGER) AS lead_months
 FROM (SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY round(score, 9) DESC, token) AS INTEGER) AS rank FROM scored), event
 WHERE rank <= 100"""
+
+# Exact numbers of senders, which the job estimates.
+TOKEN_REACH_SQL = f"""WITH {_CHAIN}, {_HELD}, {STRICT_CTE}, {EDGES_CTE}
+SELECT h.phase, h.token, CAST(count(DISTINCT p.src) AS DOUBLE) AS senders
+FROM (SELECT phase, file, unnest(tokens) AS token FROM held JOIN phases
+      ON (first_month IS NULL OR first_month <= month) AND (last_month IS NULL OR month <= last_month)) h
+JOIN per_file p USING (file) WHERE p.src IS NOT NULL GROUP BY ALL"""

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import communities, influence, mail, network, sentiment
+from tidemark.operators import communities, influence, mail, network, replies, sentiment
 from tidemark.plans import common
 from tidemark.plans import sentiment as sentiment_jobs
+from tidemark.sources import tables
 from tidemark.workdir import stored
 
 
-def strict_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strictly parsed headers, one row per file."""
-    return mail.strict_parse_headers(mail.dedupe_raw_mail(common.raw_mail(spark, tables_dir)))
+def strict_headers(spark: SparkSession, tables_dir: str, archive: str = "mail_raw") -> DataFrame:
+    """Strictly parsed headers of an archive table, one row per file."""
+    return mail.strict_parse_headers(mail.dedupe_raw_mail(tables.read_table(spark, tables_dir, archive)))
 
 
 def sender_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,3 +51,8 @@ def sender_influence(spark: SparkSession, tables_dir: str, damping: float = 0.85
 def sender_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Circles of addresses that write mostly to each other."""
     return communities.communities(stored(sender_edges(spark, tables_dir), "sender-edges"))
+
+
+def reply_times(spark: SparkSession, tables_dir: str, max_days: int = 30) -> DataFrame:
+    """For each reply in the archive of conversations the email it answers, and after how long."""
+    return replies.reply_times(network.correspondents(strict_headers(spark, tables_dir, "thread_mail")), max_days)

@@ -82,3 +82,20 @@ SELECT e.dst, e.src, 'in', e.emails FROM edges e WHERE e.dst IN (SELECT address
 
 
 FLAGGED_SENDER_NEIGHBOURS_SQL = flagged_sender_neighbours_sql()
+
+REPLY_TIMES_SQL = f"""WITH {STRICT_CTE.replace('FROM mail_raw', 'FROM thread_mail')}, {EDGES_CTE},
+trimmed AS (
+  SELECT file, trim(regexp_replace(lower(subject), '{_WS}+', ' ', 'g')) AS whole FROM strict_parsed
+),
+sent AS (
+  SELECT file, src, dsts, date_time, regexp_replace(whole, '^(re: ?)+', '') AS bare, whole LIKE 're:%' AS reply
+  FROM per_file JOIN strict_parsed USING (file) JOIN trimmed USING (file)
+  WHERE src IS NOT NULL AND date_time IS NOT NULL
+)
+SELECT file, address, answered_file, answered_address, seconds FROM (
+  SELECT r.file, r.src AS address, m.file AS answered_file, m.src AS answered_address,
+         CAST(epoch(r.date_time) - epoch(m.date_time) AS BIGINT) AS seconds,
+         row_number() OVER (PARTITION BY r.file ORDER BY m.date_time DESC, m.file) AS nth
+  FROM sent r JOIN sent m ON r.bare = m.bare AND list_contains(r.dsts, m.src) AND list_contains(m.dsts, r.src)
+  WHERE r.reply AND m.date_time < r.date_time AND epoch(r.date_time) - epoch(m.date_time) <= 30 * 86400
+) WHERE nth = 1"""

@@ -5,6 +5,7 @@ Readers always pass one of these, so no job depends on schema inference.
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DateType,
     DoubleType,
@@ -36,6 +37,7 @@ PHASES = _struct(("phase", S), ("first_month", S), ("last_month", S))
 
 INPUTS = {
     "mail_raw": MAIL_RAW,
+    "thread_mail": MAIL_RAW,
     "book_pages": BOOK_PAGES,
     "page_ranges": PAGE_RANGES,
     "stop_words": STOP_WORDS,
@@ -69,6 +71,7 @@ MONTH_TOKEN_COUNTS = _struct(("month", S), ("token", S), ("freq", LongType()))
 EMAIL_STATE = _struct(("file", S), ("message", S), ("sender", S), ("recipient", S),
                       ("date_time", TimestampType()), ("subject", S), ("body", S),
                       ("month", S), ("bucket", IntegerType()))
+SENDER_SKETCHES = _struct(("token", S), ("senders", BinaryType()), ("month", S))
 MONTH_KEYWORDS = _struct(("month", S), ("tokens", ArrayType(S)))
 COUNT_LOG = _struct(("month", S), ("token", S), ("freq", LongType()), ("applied_batch", LongType()))
 QUARANTINE = _struct(("file", S), ("reason", S), ("message", S))
