@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -16,7 +17,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, table
-from tidemark.llm import byte_pairs, manifest, packing, spelling
+from tidemark.llm import byte_pairs, manifest, packing, spans, spelling
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -171,3 +172,27 @@ def test_proofs_equal_a_tree_built_at_once(spark, fanout):
     for (source, (own, top, proofs)), rest in zip(trees.items(), above):
         assert sorted(found[source], key=key) == sorted(((k, leaf, top, root, p + rest) for (k, leaf), p in zip(own, proofs)), key=key)
     assert manifest.prove(leaves.limit(0), "source", "doc_id").count() == 0
+
+
+# ---- very long texts ----
+
+def test_packing_takes_texts_with_very_long_gaps(spark, ranks):
+    """Two million spaces or line breaks give the ids of the vocabulary's own tokenizer."""
+    from tokenizers import Tokenizer
+    own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [" " * 2_000_000 + "x", "a<|endoftext|>" + "\n" * 2_000_000, "b"]
+    pieces = packing.token_pieces(table(spark, [(i, t, None, None, None) for i, t in enumerate(texts)]), ranks)
+    found = Counter((r.doc_id, r.start, r.length, r.ids_crc32) for r in pieces.collect())
+    want = Counter()
+    for i, text in enumerate(texts):
+        ids = np.array(own.encode(text, add_special_tokens=False).ids + [packing.END_ID])
+        want += Counter((i, start, length, crc) for _, start, length, crc in packing.cut(ids, packing.CAPACITY))
+    assert found == want
+
+
+def test_spans_of_a_text_with_thousands_of_matches(spark):
+    """The key is made up for the test."""
+    n = 20_000
+    found = spark.createDataFrame([("é token=Zk3vQ9x " * n,)], "text string").select(F.explode(
+        spans.find(F.col("text"), "token=[A-Za-z0-9]+", "assign")).alias("s")).select("s.start", "s.end").collect()
+    assert [tuple(r) for r in found] == [(16 * i + 2, 16 * i + 15) for i in range(n)]

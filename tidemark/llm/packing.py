@@ -9,6 +9,7 @@ pieces of its length.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -18,14 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from tidemark.llm.byte_pairs import SPLIT, Codec
 from tidemark.workdir import stored
 
 CAPACITY = 1024
 END_ID = 2
-# The split pattern of the byte-level vocabulary.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The vocabulary's special tokens, which its rank file leaves out.
 SPECIAL = {"<|endoftext|>": 50256}
+# The fast tokenizer gives up on runs of white space of about a million characters.
+LONG_GAP = re.compile(r"\s{100000}")
 SEARCH_STEPS = 6000
 FILLING_STEPS = 300
 PIECES_PER_GROUP = 200_000
@@ -185,6 +187,14 @@ def cut(ids: np.ndarray, capacity: int) -> Iterator[tuple[int, int, int, int]]:
         yield piece, start, end - start, zlib.crc32(ids[start:end].tobytes())
 
 
+def gapped_ids(codec: Codec, text: str) -> list[int]:
+    """The ids of a text with very long gaps, its special tokens included."""
+    ids: list[int] = []
+    for part in re.split("(" + "|".join(map(re.escape, SPECIAL)) + ")", text):
+        ids += [SPECIAL[part]] if part in SPECIAL else codec.encode(part).tolist()
+    return ids
+
+
 def token_pieces(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text",
                  capacity: int = CAPACITY) -> DataFrame:
     """The pieces of every document: key, piece, start, length, ids_crc32.
@@ -197,9 +207,17 @@ def token_pieces(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id",
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import tiktoken
         encoding = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens=SPECIAL)
+        codecs: list[Codec] = []  # made only for a text that needs it
+
+        def encode(written: str) -> list[int]:
+            if not LONG_GAP.search(written):
+                return encoding.encode(written, allowed_special="all")
+            codecs[:] = codecs or [Codec(shared.value)]
+            return gapped_ids(codecs[0], written)
+
         for batch in batches:
             rows = [(k, *piece) for k, t in zip(batch["k"], batch["t"])
-                    for piece in cut(np.array(encoding.encode(t or "", allowed_special="all") + [END_ID]), capacity)]
+                    for piece in cut(np.array(encode(t or "") + [END_ID]), capacity)]
             out = pd.DataFrame(rows, columns=[key, "piece", "start", "length", "ids_crc32"])
             out[key] = out[key].astype(batch["k"].dtype)
             yield out

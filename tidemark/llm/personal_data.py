@@ -24,7 +24,7 @@ BEFORE = 24
 
 # Possessive forms match the same text as plain ones here, without deep recursion.
 EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-IP = r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"
+IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 

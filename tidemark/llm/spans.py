@@ -35,15 +35,15 @@ def find(text: Column, pattern: str, kind: str, when: Column | None = None) -> C
                    lambda m, gap: F.struct(F.length(gap).alias("gap"), m.alias("value"))),
         lambda s: s["value"].isNotNull())
 
-    def add(acc: Column, s: Column) -> Column:
-        start = acc["at"] + s["gap"]
-        end = start + F.length(s["value"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"),
-                        s["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(acc["found"], F.array(span)).alias("found"))
-
-    zero = F.struct(F.lit(0).alias("at"), no_spans().alias("found"))
-    found = F.aggregate(steps, zero, add, lambda acc: acc["found"])
+    def ends(items: Column) -> Column:
+        # Only numbers are appended: each step copies what it has so far, and whole spans cost far more.
+        zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("ends"))
+        end = lambda acc, s: acc["at"] + s["gap"] + F.length(s["value"])
+        return F.aggregate(items, zero, lambda acc, s: F.struct(
+            end(acc, s).alias("at"), F.concat(acc["ends"], F.array(end(acc, s))).alias("ends")), lambda acc: acc["ends"])
+
+    found = let(steps, lambda items: F.zip_with(items, ends(items), lambda s, end: F.struct(
+        F.lit(kind).alias("kind"), (end - F.length(s["value"])).alias("start"), end.alias("end"), s["value"].alias("value"))))
     return found if when is None else F.when(when, found).otherwise(no_spans())
 
 
