@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import communities, influence, mail, network, replies, sentiment
+from tidemark.operators import bursts, communities, influence, mail, network, replies, sentiment
 from tidemark.plans import common
 from tidemark.plans import sentiment as sentiment_jobs
 from tidemark.sources import tables
@@ -56,3 +56,9 @@ def sender_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reply_times(spark: SparkSession, tables_dir: str, max_days: int = 30) -> DataFrame:
     """For each reply in the archive of conversations the email it answers, and after how long."""
     return replies.reply_times(network.correspondents(strict_headers(spark, tables_dir, "thread_mail")), max_days)
+
+
+def sender_bursts(spark: SparkSession, tables_dir: str, gap: int = 3600, min_emails: int = 3) -> DataFrame:
+    """The bursts in which senders of the archive of conversations write; copies of an email count once."""
+    sent = network.correspondents(strict_headers(spark, tables_dir, "thread_mail"))
+    return bursts.bursts(sent.select(F.col("src").alias("address"), "date_time", "subject").distinct(), gap, min_emails)

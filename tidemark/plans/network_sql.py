@@ -99,3 +99,12 @@ SELECT file, address, answered_file, answered_address, seconds FROM (
   FROM sent r JOIN sent m ON r.bare = m.bare AND list_contains(r.dsts, m.src) AND list_contains(m.dsts, r.src)
   WHERE r.reply AND m.date_time < r.date_time AND epoch(r.date_time) - epoch(m.date_time) <= 30 * 86400
 ) WHERE nth = 1"""
+
+SENDER_BURSTS_SQL = f"""WITH {STRICT_CTE.replace('FROM mail_raw', 'FROM thread_mail')}, {EDGES_CTE},
+sent AS (SELECT DISTINCT src, date_time, subject FROM per_file JOIN strict_parsed USING (file)
+         WHERE src IS NOT NULL AND date_time IS NOT NULL),
+gaps AS (SELECT *, epoch(date_time) - epoch(lag(date_time) OVER w) >= 3600 AS far FROM sent
+         WINDOW w AS (PARTITION BY src ORDER BY date_time, subject)),
+runs AS (SELECT *, sum(CASE WHEN far THEN 1 ELSE 0 END) OVER (PARTITION BY src ORDER BY date_time, subject) AS run FROM gaps)
+SELECT src AS address, min(date_time) AS first_sent, max(date_time) AS last_sent, count(*) AS emails
+FROM runs GROUP BY src, run HAVING count(*) >= 3"""

@@ -10,7 +10,8 @@ folder:
                partitioned by month;
 ``trends``     the yearly keyword trends, partitioned by year;
 ``keywords``   the month keywords the stored sentences were built with;
-``sentences``  the keyword sentences, partitioned by year and month.
+``sentences``  the keyword sentences, partitioned by year and month;
+``senders``    on request, the bursts in which senders write (see ``burst_log``).
 
 Per batch only what the batch touches is rewritten: the (month, bucket)
 partitions of its files; the months whose counts change (from the emails
@@ -43,13 +44,14 @@ from tidemark import schemas
 from tidemark.functions import mail as mf
 from tidemark.functions.sentiment import Lexicon
 from tidemark.operators import cleaning, mail, sentiment, trends
+from tidemark.streaming import burst_log
 from tidemark.workdir import checkpoint_root
 
 EMAIL_STATE = schemas.EMAIL_STATE
 COUNT_LOG = schemas.COUNT_LOG
 LAYOUT = "version int, buckets int"
 
-MAINTAINED = ("emails", "counts", "trends", "sentences")
+MAINTAINED = ("emails", "counts", "trends", "sentences")  # "bursts" can be added
 
 
 @dataclass
@@ -65,6 +67,8 @@ class MailStreamConfig:
     hi: int = 2001
     top_n: int = 100
     min_acceleration: int = 10000
+    burst_gap: int = 3600
+    burst_emails: int = 3
 
     def path(self, table: str) -> str:
         return f"{self.state_dir.rstrip('/')}/{table}"
@@ -292,6 +296,8 @@ def _apply_changes(spark: SparkSession, cfg: MailStreamConfig, batch_id: int, em
 
     if "sentences" in cfg.maintain and cfg.lexicon is not None:
         refresh_sentences(spark, cfg, trend_years, email_months, new_rows, old_rows)
+    if "bursts" in cfg.maintain:
+        burst_log.update(spark, cfg.path("senders"), batch_id, new_rows, old_rows, cfg.burst_gap, cfg.burst_emails)
 
 
 def refresh_sentences(spark: SparkSession, cfg: MailStreamConfig, trend_years: list[int],
@@ -379,3 +385,8 @@ def read_sentences(spark: SparkSession, cfg: MailStreamConfig) -> DataFrame:
     """The maintained keyword sentences."""
     return _read(spark, cfg.path("sentences"), schemas.KEYWORD_SENTENCES).select(
         *schemas.KEYWORD_SENTENCES.fieldNames())
+
+
+def read_bursts(spark: SparkSession, cfg: MailStreamConfig) -> DataFrame:
+    """The maintained bursts of senders."""
+    return burst_log.read(spark, cfg.path("senders"))
