@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import numpy as np
 import pytest
 
-from tests.conftest import tables_dir
+from tests.conftest import assert_same_rows, duck, tables_dir
+from tidemark.operators import network as mail_network
 from tidemark.operators.communities import communities
 from tidemark.operators.influence import influence
-from tidemark.plans import network
+from tidemark.plans import network, network_sql, report
 
 EDGES = "src string, dst string, emails long"
 
@@ -69,3 +71,25 @@ def test_communities_part_groups_that_are_connected(spark):
     again = {r.address: r for r in communities(table.repartition(5)).collect()}
     assert again == rows
     assert communities(table.limit(0)).count() == 0
+
+
+def test_made_up_sources_and_their_circles(spark):
+    """ann and ben are tied, cal only through dan, who is no source; eve writes to nobody."""
+    first = dt.datetime(2001, 4, 1)
+    headers = [("1", "ann", first), ("2", "ann", None), ("3", "ben", first), ("4", "cal", first), ("5", "eve", None), ("6", None, first)]
+    flagged = [("1", ["gas", "debt"]), ("1", ["debt", "audit"]), ("2", ["gas", "loss"]), ("3", ["gas", "debt"]),
+               ("4", ["gas", "debt"]), ("5", ["gas", "debt"]), ("6", ["gas", "debt"])]
+    edges = [("ben", "ann", 1), ("ann", "ben", 1), ("ben", "dan", 2), ("dan", "cal", 1), ("ann", "ann", 1)]
+    found = mail_network.trend_sources(
+        spark.createDataFrame(flagged, "file string, tokens array<string>"),
+        spark.createDataFrame(headers, "file string, src string, date_time timestamp"), spark.createDataFrame(edges, EDGES))
+    assert {r.address: tuple(r)[1:] for r in found.collect()} == {
+        "ann": (3, ["audit", "debt", "gas", "loss"], first, 1, "ann"), "ben": (1, ["debt", "gas"], first, 2, "ann"),
+        "cal": (1, ["debt", "gas"], first, 1, "cal"), "eve": (1, ["debt", "gas"], None, 0, "eve")}
+
+
+def test_source_search_matches_statement(spark):
+    folder = tables_dir("odd")
+    df = report.trend_source_network(spark, folder)
+    assert df.count() > 0
+    assert_same_rows(df, duck(folder), network_sql.TREND_SOURCE_NETWORK_SQL)

@@ -131,3 +131,28 @@ def connected_components(edge_table: DataFrame) -> DataFrame:
     sizes = stored(labels.groupBy("label").agg(F.count("*").alias("size")), "component-sizes")
     return (labels.join(sizes, "label")
             .select(F.col("node").alias("address"), F.col("label").alias("component"), "size"))
+
+
+def trend_sources(flagged_sentences: DataFrame, headers: DataFrame, edge_table: DataFrame) -> DataFrame:
+    """The senders of flagged keyword sentences, and the circles that they form.
+
+    ``flagged_sentences`` has ``file`` and ``tokens``, ``headers`` has ``file``, ``src`` and
+    ``date_time``.  Two sources with mail between them share a circle, which is named by its
+    smallest address.  ``contacts`` counts the other addresses that a source writes to or
+    hears from.
+    """
+    per_file = (flagged_sentences.groupBy("file")
+                .agg(F.count("*").alias("n"), F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("tokens")))
+    # A month has few keywords, so a source's set of them stays small.
+    sources = stored(headers.where(F.col("src").isNotNull()).join(per_file, "file").groupBy(F.col("src").alias("address")).agg(
+        F.sum("n").alias("flagged"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("tokens")))).alias("keywords"),
+        F.min("date_time").alias("first_flagged")), "trend-sources")
+    ties = edge_table.select("src", "dst").where(F.col("src") != F.col("dst"))
+    ends = ties.unionByName(ties.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).withColumnRenamed("src", "address")
+    contacts = ends.join(sources, "address", "left_semi").distinct().groupBy("address").agg(F.count("*").alias("contacts"))
+    among = (ties.join(sources.select(F.col("address").alias("src")), "src", "left_semi")
+             .join(sources.select(F.col("address").alias("dst")), "dst", "left_semi"))
+    circles = connected_components(among).select("address", F.col("component").alias("circle"))
+    return (sources.join(contacts, "address", "left").join(circles, "address", "left")
+            .select("address", "flagged", "keywords", "first_flagged", F.coalesce("contacts", F.lit(0)).alias("contacts"),
+                    F.coalesce("circle", "address").alias("circle")))

@@ -108,3 +108,21 @@ gaps AS (SELECT *, epoch(date_time) - epoch(lag(date_time) OVER w) >= 3600 AS fa
 runs AS (SELECT *, sum(CASE WHEN far THEN 1 ELSE 0 END) OVER (PARTITION BY src ORDER BY date_time, subject) AS run FROM gaps)
 SELECT src AS address, min(date_time) AS first_sent, max(date_time) AS last_sent, count(*) AS emails
 FROM runs GROUP BY src, run HAVING count(*) >= 3"""
+
+
+TREND_SOURCE_NETWORK_SQL = f"""WITH RECURSIVE {keyword_sentences_ctes(10000)}, {STRICT_CTE}, {EDGES_CTE},
+hits AS (SELECT p.src, p.file, k.tokens FROM ks k JOIN per_file p USING (file)
+         WHERE p.src IS NOT NULL AND k.token_count >= 2 AND k.sentiment <= -0.7),
+sources AS (
+  SELECT h.src AS address, count(*) AS flagged, list_sort(list_distinct(flatten(list(h.tokens)))) AS keywords,
+         min(s.date_time) AS first_flagged
+  FROM hits h JOIN strict_parsed s USING (file) GROUP BY h.src
+),
+ties AS (SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+linked AS (
+  SELECT address, address AS other FROM sources
+  UNION SELECT l.address, t.b FROM linked l JOIN ties t ON t.a = l.other JOIN sources s ON s.address = t.b
+)
+SELECT address, flagged, keywords, first_flagged, (SELECT count(*) FROM ties WHERE a = address) AS contacts,
+       (SELECT min(other) FROM linked l WHERE l.address = s.address) AS circle
+FROM sources s""".replace("FROM mail_raw", "FROM thread_mail")

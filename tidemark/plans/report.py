@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import schemas
 from tidemark.functions.sentiment import Lexicon
-from tidemark.operators import cleaning, mail, sentiment, trends
+from tidemark.operators import cleaning, mail, network, sentiment, trends
 from tidemark.plans import cleaning as cleaning_jobs
 from tidemark.plans import sentiment as sentiment_jobs
 from tidemark.plans import trends as trend_jobs
@@ -84,3 +84,28 @@ def mail_trend_report_from_paths(spark: SparkSession, mail_raw: str, stop_words:
     return run_report(spark, read(mail_raw, schemas.MAIL_RAW), read(stop_words, schemas.STOP_WORDS),
                       read(given_names, schemas.GIVEN_NAMES), read(valence_words, schemas.VALENCE_WORDS),
                       out_dir, params)
+
+
+def run_source_search(spark: SparkSession, raw: DataFrame, stop_words: DataFrame, given_names: DataFrame,
+                      valence_words: DataFrame, out: str, params: ReportParams = ReportParams()) -> DataFrame:
+    """From raw mail to the people behind suspicious trends; every stage is stored under ``out``.
+
+    Runs the report's stages, then stores the mail network and the senders of flagged keyword
+    sentences of any year with the circles they form.
+    """
+    run_report(spark, raw, stop_words, given_names, valence_words, out, params)
+    ks = sentiment_jobs.read_keyword_sentences(spark, f"{out}/keyword_sentences")
+    parsed = mail.strict_parse_headers(mail.dedupe_raw_mail(raw))
+    stores.write_table(network.edges(parsed), f"{out}/sender_edges")
+    sources = network.trend_sources(ks.where(sentiment.flagged(ks, params.min_tokens, params.max_sentiment)),
+                                    network.correspondents(parsed), spark.read.parquet(f"{out}/sender_edges"))
+    stores.write_table(sources, f"{out}/trend_sources")
+    return spark.read.parquet(f"{out}/trend_sources")
+
+
+def trend_source_network(spark: SparkSession, tables_dir: str, min_acceleration: int = 10000,
+                         out_dir: str | None = None) -> DataFrame:
+    """The search over the archive of conversations and feeds in ``tables_dir``."""
+    names = ("thread_mail", "stop_words", "given_names", "valence_words")
+    return run_source_search(spark, *[tables.read_table(spark, tables_dir, n) for n in names],
+                             out_dir or fresh_dir(spark, "trend_source_network"), ReportParams(min_acceleration=min_acceleration))
