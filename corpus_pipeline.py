@@ -32,7 +32,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with credentials in their text replaced by a mark."""
-    hidden = docs.withColumn("text", credentials.redacted(F.col("text")))
+    hidden = credentials.redact(docs)
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         hidden = hidden.withColumn("n_chars", F.coalesce(F.length("text").cast(kind), F.col("n_chars")))

@@ -67,59 +67,59 @@ def held_secrets(endpoints: Column) -> Column:
     return F.flatten(F.transform(endpoints, inside))
 
 
-def linked_spans(text: Column, base: Column) -> Column:
-    """Weak identifiers, secrets and endpoints whose complementary parts are near.
+def with_spans(rows: DataFrame, text: str) -> DataFrame:
+    """``rows`` with columns ``base``, the sure spans, and ``linked``, those found by linking.
 
-    A base access-key id also serves as an identifier.  Spans that overlap a base
-    span are left out, but such an endpoint still supports the secrets near it.
+    Linked are weak identifiers, secrets and endpoints whose complementary parts are near.
+    A base access-key id also serves as an identifier.  Spans that overlap a base span are
+    left out, but such an endpoint still supports the secrets near it.  Other columns that
+    this adds are working columns.
     """
-    near = lambda parts, wanted: sp.near(parts, wanted, SCOPE)
+    c, body = F.col, F.col(text)
     is_kind = lambda kind: lambda s: s["kind"] == kind
     is_random = lambda s: (s["kind"] == "secret") & unlike_words(s["value"])
-
-    def link(free: Column, held: Column, ends: Column) -> Column:
-        names = sp.outside(sp.find(text, IDENTIFIER, "identifier", when=text.rlike(r"[:=]")), base)
-        keys = F.transform(F.filter(base, lambda s: s["kind"] == "access"), lambda s: F.struct(
-            F.lit("identifier").alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-            F.lit(None).cast("string").alias("value")))
-        apart = sp.let(names, lambda n: F.concat(
-            n, ends, sp.outside(free, F.concat(n, ends)), sp.outside(held, n)))
-        parts = sp.by_start(F.concat(apart, keys), KINDS)
-        return sp.let(parts, lambda p: sp.let(
-            F.arrays_zip(p.alias("span"), near(p, is_kind("identifier")).alias("named"),
-                         near(p, is_kind("secret")).alias("keyed"), near(p, is_random).alias("sure"),
-                         near(p, is_kind("endpoint")).alias("placed")),
-            lambda z: F.transform(F.filter(z, lambda x: (
-                ((x["span"]["kind"] == "secret") & (x["named"] | (x["placed"] & unlike_words(x["span"]["value"]))))
-                | ((x["span"]["kind"] == "identifier") & x["keyed"])
-                | ((x["span"]["kind"] == "endpoint") & (x["sure"] | (x["named"] & x["keyed"]))))
-                & x["span"]["value"].isNotNull()), lambda x: x["span"])))
-
-    ends = sp.find(text, ENDPOINT, "endpoint", when=text.rlike(r"[:=]"))
-    parts = sp.let(ends, lambda e: F.struct(
-        sp.outside(sp.find(text, SECRET, "secret"), base).alias("free"),
-        sp.outside(held_secrets(e), base).alias("held"), e.alias("ends")))
-    return sp.let(parts, lambda x: F.when(F.size(x["free"]) + F.size(x["held"]) == 0, sp.no_spans()).otherwise(
-        sp.outside(link(x["free"], x["held"], x["ends"]), base)))
-
-
-def all_spans(text: Column) -> Column:
-    """``struct<base, linked>``: the sure spans and those found by linking; null texts are empty."""
-    text = F.coalesce(text, F.lit(""))
-    return sp.let(base_spans(text), lambda b: F.struct(b.alias("base"), linked_spans(text, b).alias("linked")))
+    # Without a weak secret nothing can be linked, so most texts skip the rest.
+    if_secrets = lambda found: F.when(F.size("free") + F.size("held") > 0, found).otherwise(sp.no_spans())
+    keys = F.transform(F.filter("base", is_kind("access")), lambda s: F.struct(
+        F.lit("identifier").alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
+        F.lit(None).cast("string").alias("value")))
+    parts = (rows
+             .select("*", base_spans(body).alias("base"),
+                     sp.find(body, ENDPOINT, "endpoint", when=body.rlike(r"[:=]")).alias("ends"))
+             .select("*", sp.outside(sp.find(body, SECRET, "secret"), c("base")).alias("free"),
+                     sp.outside(held_secrets(c("ends")), c("base")).alias("held"))
+             .select("*", if_secrets(sp.outside(
+                 sp.find(body, IDENTIFIER, "identifier", when=body.rlike(r"[:=]")), c("base"))).alias("names"))
+             .select("*", if_secrets(F.concat("names", "ends")).alias("fixed"))
+             .select("*", if_secrets(sp.by_start(F.concat(
+                 c("fixed"), sp.outside(c("free"), c("fixed")), sp.outside(c("held"), c("names")), keys), KINDS)).alias("span")))
+    near = lambda wanted, name: sp.near(c("span"), wanted, SCOPE).alias(name)
+    linked = F.filter(
+        F.arrays_zip("span", "named", "keyed", "sure", "placed"), lambda x: x["span"]["value"].isNotNull() & (
+            ((x["span"]["kind"] == "secret") & (x["named"] | (x["placed"] & unlike_words(x["span"]["value"]))))
+            | ((x["span"]["kind"] == "identifier") & x["keyed"])
+            | ((x["span"]["kind"] == "endpoint") & (x["sure"] | (x["named"] & x["keyed"])))))
+    return (parts.select("*", near(is_kind("identifier"), "named"), near(is_kind("secret"), "keyed"),
+                         near(is_random, "sure"), near(is_kind("endpoint"), "placed"))
+            .withColumn("linked", sp.outside(F.transform(linked, lambda x: x["span"]), c("base"))))
 
 
 def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row of ``docs``: its key, counts of the sure kinds, their digest, and all spans."""
-    found = docs.select(F.col(key), all_spans(F.col(text)).alias("_s"))
-    base, linked = F.col("_s")["base"], F.col("_s")["linked"]
-    return found.select(
-        key, *[sp.count(base, k).alias(f"n_{k}") for k in BASE_KINDS],
+    """Per row of ``docs``: its key, counts of the sure kinds, their digest, and all spans.
+
+    A null text is empty and has none; an empty table gives an empty one.
+    """
+    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("body"))
+    base = F.col("base")
+    return with_spans(rows, "body").select(
+        F.col("key").alias(key), *[sp.count(base, k).alias(f"n_{k}") for k in BASE_KINDS],
         F.sha2(sp.written(sp.by_start(base, KINDS)), 256).alias("base_sha256"),
-        sp.written(sp.by_start(F.concat(base, linked), KINDS)).alias("spans"))
+        sp.written(sp.by_start(F.concat("base", "linked"), KINDS)).alias("spans"))
 
 
-def redacted(text: Column, mark: str = "[SECRET]") -> Column:
-    """The text with every reported span replaced by ``mark``; null stays null."""
-    return sp.let(F.struct(text.alias("t")), lambda x: sp.let(
-        all_spans(x["t"]), lambda s: sp.redact(x["t"], F.concat(s["base"], s["linked"]), mark)))
+def redact(docs: DataFrame, text: str = "text", mark: str = "[SECRET]") -> DataFrame:
+    """``docs`` with every reported span of ``text`` replaced by ``mark``; a null text stays null."""
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("body"))
+    found = with_spans(rows, "body").select("row", "body", F.concat("base", "linked").alias("found"))
+    clean = F.when(F.col("row")[text].isNotNull(), sp.redact(F.col("body"), F.col("found"), mark))
+    return found.select(*[(clean if n == text else F.col("row")[n]).alias(n) for n in docs.columns])

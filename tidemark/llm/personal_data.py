@@ -85,11 +85,13 @@ def candidates(text: Column) -> Column:
                     sp.find(text, LOOSE_EMAIL, "email", when=text.rlike(r"@|[(\[]at[)\]]")))
 
 
-def features(text: Column, span: Column) -> list[Column]:
-    """Numbers that describe a candidate's format and what stands before it."""
+def features(pieces: Column, span: Column) -> list[Column]:
+    """Numbers that describe a candidate's format and what stands before it.
+
+    ``pieces`` are the text's ``spans.blocks``.
+    """
     value = span["value"]
-    before = F.lower(F.substring(text, F.greatest(span["start"] - BEFORE + 1, F.lit(1)),
-                                 F.least(span["start"], F.lit(BEFORE))))
+    before = F.lower(sp.cut(pieces, F.greatest(span["start"] - BEFORE, F.lit(0)), span["start"]))
     groups = F.filter(F.split(value, "[^0-9]+"), lambda g: g != "")
     size = lambda i: F.coalesce(F.length(F.element_at(groups, i)), F.lit(0))
     some = lambda c: F.when(F.size(groups) > 0, c).otherwise(0)
@@ -115,7 +117,7 @@ def train(spark: SparkSession) -> dict[str, tuple[list[Node], float]]:
     texts = examples.select("id", "f.kind", "f.good", F.concat(F.lit("and "), written, F.lit(" then")).alias("text"))
     found = (texts.select("*", F.explode(candidates(F.col("text"))).alias("span")).where("span.kind = kind")
              .withColumn("good", F.when(F.length(_digits(F.col("span.value"))) > MOST_DIGITS, 0).otherwise(F.col("good")))
-             .select("id", "kind", "good", F.array(*features(F.col("text"), F.col("span"))).alias("x")).collect())
+             .select("id", "kind", "good", F.array(*features(sp.blocks(F.col("text")), F.col("span"))).alias("x")).collect())
     models = {}
     for kind in ("phone", "email"):
         rows = sorted((r["id"], r["good"], r["x"]) for r in found if r["kind"] == kind)
@@ -126,41 +128,42 @@ def train(spark: SparkSession) -> dict[str, tuple[list[Node], float]]:
     return models
 
 
-def selected(text: Column, base: Column, models: dict[str, tuple[list[Node], float]]) -> Column:
-    """The candidates outside ``base`` that score high enough; of overlapping ones the first, longest."""
-    def good(span: Column) -> Column:
+def selected(text: Column, found: Column, models: dict[str, tuple[list[Node], float]]) -> Column:
+    """The candidates ``found`` that score high enough; of overlapping ones the first, longest."""
+    def good(pieces: Column, span: Column) -> Column:
+        numbers = features(pieces, span)
+
         def verdict(x: Column) -> Column:
-            numbers = [x[i] for i in range(len(features(text, span)))]
             accept = F.lit(False)
             for kind, (trees, limit) in models.items():
-                total = sum((t.expression(numbers) for t in trees), F.lit(0.0))
+                total = sum((t.expression([x[i] for i in range(len(numbers))]) for t in trees), F.lit(0.0))
                 accept = F.when(span["kind"] == kind, total >= F.lit(limit)).otherwise(accept)
             return accept
-        return sp.let(F.array(*features(text, span)), verdict)
+        return sp.let(F.array(*numbers), verdict)
 
-    def apart(found: Column) -> Column:
-        order = F.sort_array(F.transform(found, lambda s: F.struct(
+    def apart(good_ones: Column) -> Column:
+        order = F.sort_array(F.transform(good_ones, lambda s: F.struct(
             s["start"].alias("start"), (-s["end"]).alias("back"), s.alias("span"))))
-        return F.aggregate(order, F.struct(F.lit(0).alias("at"), sp.no_spans().alias("out")),
-                           lambda acc, s: F.when(s["start"] < acc["at"], acc).otherwise(F.struct(
-                               s["span"]["end"].alias("at"), F.concat(acc["out"], F.array(s["span"])).alias("out"))),
-                           lambda acc: acc["out"])
+        end = lambda at, s: F.when(s["start"] < at, at).otherwise(s["span"]["end"])
+        first = lambda at, s: F.when(s["start"] >= at, s["span"])
+        return F.filter(sp.sweep(order, F.lit(0), end, first, sp.SPAN), lambda s: s.isNotNull())
 
-    return sp.let(sp.outside(candidates(text), base), lambda c: F.when(F.size(c) == 0, c).otherwise(
-        apart(F.filter(c, good))))
+    return F.when(F.size(found) == 0, found).otherwise(
+        apart(sp.let(sp.blocks(text), lambda pieces: F.filter(found, lambda s: good(pieces, s)))))
 
 
 def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: its key, counts and digest of the valid spans, and all spans.
 
-    A null text is empty and has none.
+    A null text is empty and has none; an empty table gives an empty one.
     """
     models = train(docs.sparkSession)
-    body = F.coalesce(F.col(text), F.lit(""))
-    found = docs.select(F.col(key), sp.let(body, lambda t: sp.let(base_spans(t), lambda b: F.struct(
-        b.alias("base"), selected(t, b, models).alias("more")))).alias("_s"))
-    base, more = F.col("_s")["base"], F.col("_s")["more"]
+    base, body = F.col("base"), F.col("body")
+    found = (docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("body"))
+             .select("*", base_spans(body).alias("base"))
+             .select("*", sp.outside(candidates(body), base).alias("loose"))
+             .select("key", "base", selected(body, F.col("loose"), models).alias("more")))
     return found.select(
-        key, *[sp.count(base, k).alias(f"n_{k}") for k in KINDS],
+        F.col("key").alias(key), *[sp.count(base, k).alias(f"n_{k}") for k in KINDS],
         F.sha2(sp.written(sp.by_kind(base, KINDS)), 256).alias("base_sha256"),
-        sp.written(sp.by_kind(F.concat(base, more), KINDS)).alias("spans"))
+        sp.written(sp.by_kind(F.concat("base", "more"), KINDS)).alias("spans"))

@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
+PART = 128
+BLOCK = 256
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -23,6 +25,47 @@ def no_spans() -> Column:
     return F.array().cast(f"array<{SPAN}>")
 
 
+def sweep(items: Column, begin: Column, move: Callable[[Column, Column], Column],
+          out: Callable[[Column, Column], Column], kind: str) -> Column:
+    """``out(at, item)`` of each item in turn, as an array of ``kind``.
+
+    ``at`` is ``begin`` for the first item and ``move(at, item)`` after each.  A fold copies
+    its state at each step.  So a first pass only carries ``at`` from one part of ``PART``
+    items to the next, and the results of each part are gathered on their own.
+    """
+    def parts_of(all_items: Column) -> Column:
+        last = F.floor(F.greatest(F.size(all_items) - 1, F.lit(0)) / PART).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(all_items, i * PART + 1, PART))
+
+    def fold(values: Column, at: Column, after, result, of: str) -> Column:
+        zero = F.struct(at.alias("at"), F.array().cast(f"array<{of}>").alias("out"))
+        return F.aggregate(values, zero, lambda acc, v: F.struct(
+            after(acc["at"], v).alias("at"), F.concat(acc["out"], F.array(result(acc["at"], v))).alias("out")),
+            lambda acc: acc["out"])
+
+    def results(parts: Column) -> Column:
+        starts = fold(parts, begin, lambda at, part: F.aggregate(part, at, move), lambda at, part: at, "int")
+        return F.flatten(F.zip_with(parts, starts, lambda part, at: fold(part, at, move, out, kind)))
+
+    return let(let(items, parts_of), results)
+
+
+def blocks(text: Column) -> Column:
+    """The text in pieces of ``BLOCK`` code points, from which ``cut`` takes parts.
+
+    Taking a part of a whole text walks through all of it each time.
+    """
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), 0)
+
+
+def cut(pieces: Column, start: Column, end: Column) -> Column:
+    """The code points from ``start`` to ``end`` of a text given as ``blocks``."""
+    first = F.floor(start / BLOCK).cast("int")
+    last = F.floor(end / BLOCK).cast("int")
+    return F.substring(F.array_join(F.slice(pieces, first + 1, last - first + 1), ""),
+                       start - first * BLOCK + 1, end - start)
+
+
 def find(text: Column, pattern: str, kind: str, when: Column | None = None) -> Column:
     """All leftmost, non-overlapping matches of ``pattern`` in ``text``.
 
@@ -36,11 +79,8 @@ def find(text: Column, pattern: str, kind: str, when: Column | None = None) -> C
         lambda s: s["value"].isNotNull())
 
     def ends(items: Column) -> Column:
-        # Only numbers are appended: each step copies what it has so far, and whole spans cost far more.
-        zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("ends"))
-        end = lambda acc, s: acc["at"] + s["gap"] + F.length(s["value"])
-        return F.aggregate(items, zero, lambda acc, s: F.struct(
-            end(acc, s).alias("at"), F.concat(acc["ends"], F.array(end(acc, s))).alias("ends")), lambda acc: acc["ends"])
+        end = lambda at, s: at + s["gap"] + F.length(s["value"])
+        return sweep(items, F.lit(0), end, end, "int")
 
     found = let(steps, lambda items: F.zip_with(items, ends(items), lambda s, end: F.struct(
         F.lit(kind).alias("kind"), (end - F.length(s["value"])).alias("start"), end.alias("end"), s["value"].alias("value"))))
@@ -56,15 +96,12 @@ def near(items: Column, wanted: Callable[[Column], Column], gap: int) -> Column:
     """
     far = 2**30
 
-    def sweep(parts: Column, nearest, begin: int, distance) -> Column:
-        step = lambda acc, s: F.struct(
-            F.when(wanted(s), nearest(acc["at"], s)).otherwise(acc["at"]).alias("at"),
-            F.concat(acc["near"], F.array(distance(acc["at"], s) <= gap)).alias("near"))
-        zero = F.struct(F.lit(begin).alias("at"), F.array().cast("array<boolean>").alias("near"))
-        return F.aggregate(parts, zero, step, lambda acc: acc["near"])
+    def one_way(parts: Column, nearest, begin: int, distance) -> Column:
+        return sweep(parts, F.lit(begin), lambda at, s: F.when(wanted(s), nearest(at, s)).otherwise(at),
+                     lambda at, s: distance(at, s) <= gap, "boolean")
 
-    before = sweep(items, lambda at, s: F.greatest(at, s["end"]), -far, lambda at, s: s["start"] - at)
-    after = F.reverse(sweep(F.reverse(items), lambda at, s: F.least(at, s["start"]), far, lambda at, s: at - s["end"]))
+    before = one_way(items, lambda at, s: F.greatest(at, s["end"]), -far, lambda at, s: s["start"] - at)
+    after = F.reverse(one_way(F.reverse(items), lambda at, s: F.least(at, s["start"]), far, lambda at, s: at - s["end"]))
     return F.zip_with(before, after, lambda x, y: x | y)
 
 
@@ -114,13 +151,12 @@ def _ordered(found, kinds, keys) -> Column:
 
 def redact(text: Column, found: Column, mark: str) -> Column:
     """``text`` with every span replaced by ``mark``; overlapping spans become one."""
-    step = F.aggregate(
-        F.sort_array(F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")),
-        lambda acc, s: F.when(s["end"] <= acc["at"], acc).otherwise(F.struct(
-            s["end"].alias("at"),
-            F.when(s["start"] < acc["at"], acc["out"]).otherwise(F.concat(acc["out"], F.array(
-                F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark)))).alias("out"))))
+    def pieces(whole: Column) -> Column:
+        ordered = F.sort_array(F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+        return sweep(ordered, F.lit(0), lambda at, s: F.greatest(at, s["end"]),
+                     lambda at, s: F.when((s["end"] <= at) | (s["start"] < at), "").otherwise(
+                         F.concat(cut(whole, at, s["start"]), F.lit(mark))), "string")
+
+    end = F.array_max(F.transform(found, lambda s: s["end"]))
     return F.when(F.size(found) == 0, text).otherwise(
-        let(step, lambda acc: F.concat(F.array_join(acc["out"], ""),
-                                       F.substring(text, acc["at"] + 1, F.length(text)))))
+        F.concat(F.array_join(let(blocks(text), pieces), ""), F.substring(text, end + 1, F.length(text))))
