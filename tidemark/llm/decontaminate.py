@@ -4,7 +4,9 @@ Texts are compared as lower-cased words.  Of every ``WINDOW - GRAM + 1``
 neighbouring word grams, the one with the smallest hash is a fingerprint, so any
 shared span of ``WINDOW`` words shares a fingerprint at the same place.  The
 documents' fingerprints are joined with those of the benchmark, and each hit is
-extended to the whole windows around it by comparing words.
+extended to the whole windows around it by comparing words.  A window that many
+items share is kept once, with the list of its items, so a phrase repeated in the
+document and in the benchmark costs no comparison of all copies with all copies.
 
 The benchmark is searched in blocks of bounded size, whose indexes are broadcast
 one after another.  Most test sets fit into one block; a larger one costs another
@@ -30,7 +32,7 @@ WINDOW = 13
 GRAM = 5
 CHUNK_WORDS = 1 << 18
 CHUNK_HITS = 1 << 16
-BLOCK_CHARS = 1 << 24  # an index of about 50 MB, and of 130 MB at most
+BLOCK_CHARS = 1 << 23  # an index of about 50 MB, and of 130 MB at most
 RESULT = "n_words long, n_hit long, hit array<long>, items array<string>"
 
 # A text, and what earlier blocks found in it: covered spans and item ids.
@@ -81,47 +83,64 @@ def fingerprints(words: np.ndarray, window: int = WINDOW, gram: int = GRAM) -> t
     return at, h[at]
 
 
+@dataclass
+class Windows:
+    """Distinct windows of one length: sorted hashes, a place of each, and the items that hold it.
+
+    The items of window ``k`` are ``items[first[k]:first[k + 1]]``.
+    """
+
+    hashes: np.ndarray
+    places: np.ndarray
+    first: np.ndarray
+    items: np.ndarray
+
+
 @dataclass
 class BenchmarkIndex:
-    """The items' words in one array, and sorted hashes that lead into it.
+    """The items' words in one array, the fingerprints of whole windows, and all windows by length.
 
-    ``grams[size]`` holds (hashes, positions) of whole items of ``size`` words
-    for short ones, and of the fingerprints of all others under ``GRAM``'s key 0.
+    Items shorter than ``WINDOW`` are one window of their own length.
     """
 
     ids: list[str]
     words: np.ndarray
-    item_at: np.ndarray
-    grams: dict[int, tuple[np.ndarray, np.ndarray]]
+    fingerprints: np.ndarray
+    windows: dict[int, Windows]
+
+
+def _distinct_windows(hashes: np.ndarray, places: np.ndarray, items: np.ndarray) -> Windows:
+    order = np.lexsort((items, hashes))
+    hashes, places, items = hashes[order], places[order], items[order]
+    new = np.diff(hashes, prepend=~hashes[:1]) != 0
+    fresh = new | (np.diff(items, prepend=-1) != 0)  # an item may repeat a window
+    first = np.append(np.flatnonzero(new[fresh]), fresh.sum())
+    return Windows(hashes[new], places[new].astype(np.int32), first.astype(np.int32), items[fresh])
 
 
 def index_benchmark(items: Iterable[tuple[object, str | None]]) -> BenchmarkIndex:
     """The index of (item id, text) rows; items without words are left out."""
     ids: list[str] = []
-    gap = np.full(WINDOW, _ITEM_GAP, np.uint64)
-    parts, owner, short = [gap], [np.full(WINDOW, -1, np.int32)], {}
-    at = WINDOW
+    parts, starts, lengths = [np.empty(0, np.uint64)], [], []
+    at = 0
     for item, text in items:
         words = word_hashes(text)
-        if not len(words):
-            continue
-        if len(words) < WINDOW:
-            short.setdefault(len(words), []).append(at)
-        parts += [words, gap]
-        owner += [np.full(len(words), len(ids), np.int32), gap.astype(np.int32) - _ITEM_GAP - 1]
-        at += len(words) + WINDOW
-        ids.append(str(item))
+        if len(words):
+            parts += [words, np.full(WINDOW, _ITEM_GAP, np.uint64)]
+            starts.append(at)
+            lengths.append(len(words))
+            ids.append(str(item))
+            at += len(words) + WINDOW
     words = np.concatenate(parts)
-
-    def by_hash(hashes: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(hashes, kind="stable")
-        return hashes[order], positions[order]
-
-    places, hashes = fingerprints(words)
-    grams = {0: by_hash(hashes, places)}
-    for size, starts in short.items():
-        grams[size] = by_hash(gram_hashes(words, size)[starts], np.array(starts))
-    return BenchmarkIndex(ids, words, np.concatenate(owner), grams)
+    start, length = np.array(starts, np.int64), np.array(lengths, np.int64)
+    windows = {}
+    for size in np.unique(np.minimum(length, WINDOW)).tolist():
+        of = np.flatnonzero(np.minimum(length, WINDOW) == size).astype(np.int32)
+        many = length[of] - size + 1
+        owner = np.repeat(of, many)
+        places = np.arange(len(owner)) + np.repeat(start[of] - (np.cumsum(many) - many), many)
+        windows[size] = _distinct_windows(gram_hashes(words, size)[places], places, owner)
+    return BenchmarkIndex(ids, words, np.unique(fingerprints(words)[1]), windows)
 
 
 def in_blocks(items: Iterable[tuple[object, str | None]], chars: int = BLOCK_CHARS) -> Iterator[list[tuple]]:
@@ -136,37 +155,40 @@ def in_blocks(items: Iterable[tuple[object, str | None]], chars: int = BLOCK_CHA
     yield block
 
 
-def _meetings(hashes: np.ndarray, at: np.ndarray, index: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple]:
-    """Pairs of document and benchmark positions with equal hashes, in chunks."""
-    known, places = index
-    low = np.searchsorted(known, hashes, side="left")
-    many = np.searchsorted(known, hashes, side="right") - low
-    hit = np.flatnonzero(many)
-    low, many, at = low[hit], many[hit], at[hit]
-    ends = np.cumsum(many)
-    for start in range(0, int(ends[-1]) if len(ends) else 0, CHUNK_HITS):
-        k = np.arange(start, min(start + CHUNK_HITS, int(ends[-1])))
-        of = np.searchsorted(ends, k, side="right")
-        yield at[of], places[low[of] + k - (ends[of] - many[of])]
+def _known(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``values`` are in the sorted array ``known``, and where there."""
+    if not len(known):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    where = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    hit = np.flatnonzero(known[where] == values)
+    return hit, where[hit]
 
 
 def _matches(words: np.ndarray, index: BenchmarkIndex) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """(document positions, items, length) of all windows that occur in ``words``."""
-    reach = WINDOW - GRAM
-    at, hashes = fingerprints(words)
-    for here, there in _meetings(hashes, at, index.grams[0]):
-        around = np.arange(-reach, WINDOW)
-        inside = np.clip(here[:, None] + around, 0, len(words) - 1)
-        same = words[inside] == index.words[np.clip(there[:, None] + around, 0, len(index.words) - 1)]
-        runs = np.cumsum(np.pad(same, ((0, 0), (1, 0))), axis=1)
-        pair, shift = np.nonzero(runs[:, WINDOW:] - runs[:, :-WINDOW] == WINDOW)
-        yield here[pair] - reach + shift, index.item_at[there[pair]], WINDOW
-    for size, known in index.grams.items():
-        if size:
-            hashes = gram_hashes(words, size)
-            for here, there in _meetings(hashes, np.arange(len(hashes)), known):
-                same = (words[here[:, None] + np.arange(size)] == index.words[there[:, None] + np.arange(size)]).all(axis=1)
-                yield here[same], index.item_at[there[same]], size
+    """(document positions, windows of the index, length) of all windows that occur in ``words``."""
+    for size, windows in index.windows.items():
+        hashes = gram_hashes(words, size)
+        if size == WINDOW:
+            at, grams = fingerprints(words)
+            hit, _ = _known(grams, index.fingerprints)
+            starts = np.unique(at[hit][:, None] - np.arange(WINDOW - GRAM + 1))
+            starts = starts[(starts >= 0) & (starts < len(hashes))]
+        else:
+            starts = np.arange(len(hashes))
+        hit, window = _known(hashes[starts], windows.hashes)
+        starts = starts[hit]
+        for k in range(0, len(starts), CHUNK_HITS):
+            here, there = starts[k:k + CHUNK_HITS], window[k:k + CHUNK_HITS]
+            same = np.ones(len(here), bool)
+            for j in range(size):
+                same &= words[here + j] == index.words[windows.places[there] + j]
+            yield here[same], there[same], size
+
+
+def _items_of(found: np.ndarray, windows: Windows) -> list[int]:
+    """The items that hold any of the windows ``found``."""
+    held = [windows.items[a:b] for a, b in zip(windows.first[found], windows.first[found + 1])]
+    return np.unique(np.concatenate(held)).tolist()
 
 
 def search(rows: Iterable[Row], index: BenchmarkIndex) -> Iterator[tuple[int, int, np.ndarray, list[str]]]:
@@ -190,8 +212,9 @@ def search(rows: Iterable[Row], index: BenchmarkIndex) -> Iterator[tuple[int, in
             np.add.at(covered, at, 1)
             np.add.at(covered, at + size, -1)
             text = np.searchsorted(starts, at, side="right") - 1
-            for k, item in np.unique(np.stack([text, found]), axis=1).T.tolist():
-                items[k].add(index.ids[item])
+            edges = np.flatnonzero(np.diff(text, prepend=-1, append=-1))  # positions ascend, so texts do
+            for low, high in zip(edges, edges[1:]):
+                items[text[low]].update(index.ids[i] for i in _items_of(np.unique(found[low:high]), index.windows[size]))
         edges = np.flatnonzero(np.diff(np.cumsum(covered) > 0, prepend=False))
         for at, w, names in zip(starts, waiting, items):
             spans = edges[slice(*np.searchsorted(edges, [at, at + len(w) + 1]))] - at
