@@ -54,3 +54,12 @@ def test_scoring_keeps_token_arrays_in_their_own_projections(spark):
     optimized = with_sentiment(df, lex)._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("split(") == 1
     assert optimized.count("Project [") >= 4
+
+
+def test_a_filter_on_the_score_does_not_repeat_the_scoring(spark):
+    from tidemark.functions.sentiment import Lexicon, with_sentiment
+    lex = Lexicon({"good": 1.9}, frozenset({"very"}), frozenset(), frozenset({"not"}))
+    df = spark.createDataFrame([("a good day",), ("not a good day",)], "sentence string")
+    negative = with_sentiment(df, lex).where("score < 0")
+    assert negative._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert [r["sentence"] for r in negative.collect()] == ["not a good day"]
