@@ -179,3 +179,17 @@ def test_partitions_lost_while_replaced_come_back(spark, tmp_store, monkeypatch,
     assert _state(spark, cfg) == tuple(map(rows_of_spark, (emails, counts, top)))
     got = mail_stream.read_sentences(spark, cfg)
     assert rows_of_spark(got) == rows_of_spark(ks.select(*got.columns))
+
+
+def test_new_mail_leaves_stored_emails_alone(spark, tmp_store):
+    """What a batch writes depends on its own mail, not on how much is stored already."""
+    cfg = _config(tmp_store, "state", buckets=1)
+    batches = [ROWS[:4], [ROWS[7]], [LATE[4]], LATE[:4]]  # the last one replaces a stored email
+    files = []
+    for batch_id, rows in enumerate(batches):
+        mail_stream.apply_batch(spark, spark.createDataFrame(rows, schemas.MAIL_RAW), batch_id, cfg)
+        files.append({os.path.join(d, f) for d, _, names in os.walk(cfg.state_dir) for f in names
+                      if f.endswith(".parquet") and ("/emails-" in d or "/diffs/" in d)})
+    assert files[0] and files[0] <= files[1] <= files[2]
+    emails, counts, top, _ = _batch_result(spark, sum(batches, []), 1)
+    assert _state(spark, cfg) == tuple(map(rows_of_spark, (emails, counts, top)))

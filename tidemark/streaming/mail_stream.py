@@ -6,6 +6,8 @@ folder:
 
 ``emails``     the emails table keyed by file (plus the raw message that won),
                partitioned by UTC send month and a hash bucket of the file;
+``diffs``      the emails that each batch added and those that they replaced, as
+               long as the partitions of ``emails`` do not have them;
 ``counts``     (month, token, freq) of the kept 1999-2001 cleaned mail,
                partitioned by month;
 ``trends``     the yearly keyword trends, partitioned by year;
@@ -13,8 +15,10 @@ folder:
 ``sentences``  the keyword sentences, partitioned by year and month;
 ``senders``    on request, the bursts in which senders write (see ``burst_log``).
 
-Per batch only what the batch touches is rewritten: the (month, bucket)
-partitions of its files; the months whose counts change (from the emails
+Per batch only what the batch touches is written: its new emails are logged, and
+readers leave out those that they replaced, so the text of the other emails is not
+written again.  The log goes into the (month, bucket) partitions when a tenth of
+the rows are out of date or many batches are waiting.  Rewritten are the months whose counts change (from the emails
 whose winning message changed: the old version's tokens are taken off and
 the new version's added) and the trend years of those months; the sentence
 months whose keywords changed, rebuilt from those months' email partitions;
@@ -23,7 +27,7 @@ changed files' sentences and adding the new versions'.  A file that arrives
 again keeps its smallest raw message, whichever batch brings it.
 
 Exactly once: the stream's checkpoint records which files each batch read,
-and every step of :func:`apply_batch` is idempotent (a minimum per file, and
+and every step of :func:`apply_batch` is idempotent (one logged change set, and
 counts recomputed from the stored tables and the batch; the keyword table is
 written last, so a replay still sees which months need rebuilding), so a
 batch re-run after a failure gives the same tables.  New partitions are stored
@@ -51,6 +55,11 @@ EMAIL_STATE = schemas.EMAIL_STATE
 COUNT_LOG = schemas.COUNT_LOG
 LAYOUT = "version int, buckets int"
 
+# The log is merged into the emails' partitions once it spans this many batches, or
+# once one row in STALE_SHARE is out of date.
+MAX_LOGGED = 64
+STALE_SHARE = 10
+
 MAINTAINED = ("emails", "counts", "trends", "sentences")  # "bursts" can be added
 
 
@@ -69,6 +78,7 @@ class MailStreamConfig:
     min_acceleration: int = 10000
     burst_gap: int = 3600
     burst_emails: int = 3
+    logged: list[int] = field(default_factory=list, repr=False)  # batches whose log this run wrote
 
     def path(self, table: str) -> str:
         return f"{self.state_dir.rstrip('/')}/{table}"
@@ -108,6 +118,60 @@ def _email_path(spark: SparkSession, cfg: MailStreamConfig) -> str:
     return cfg.path(f"emails-{_stored_buckets(spark, cfg) or cfg.buckets}")
 
 
+def _partitions(spark: SparkSession, cfg: MailStreamConfig) -> DataFrame:
+    """The emails as last merged into partitions; ``added`` is the batch that brought a row."""
+    return (_read(spark, _email_path(spark, cfg), EMAIL_STATE)
+            .withColumn("added", F.coalesce("added", F.lit(-1).cast("long"))))
+
+
+def _waiting(spark: SparkSession, cfg: MailStreamConfig) -> list[int]:
+    """Batches whose logged changes the partitions do not have yet."""
+    if not _exists(spark, cfg.path("diffs")):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(cfg.path("diffs"))
+    folders = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    batches = sorted(int(f.getPath().getName().removeprefix("batch_id=")) for f in folders)
+    if not batches:
+        return []
+    # A merge takes every batch logged so far, so the newest row tells which ones.
+    merged = _partitions(spark, cfg).agg(F.max("added")).first()[0]
+    return [b for b in batches if (merged is None or b > merged) and _exists(spark, f"{_log(cfg, b)}/new/_SUCCESS")]
+
+
+def _log(cfg: MailStreamConfig, batch_id: int) -> str:
+    return cfg.path(f"diffs/batch_id={batch_id}")
+
+
+def _read_log(spark: SparkSession, cfg: MailStreamConfig, batches: list[int], side: str) -> DataFrame:
+    return spark.read.schema(EMAIL_STATE).parquet(*[f"{_log(cfg, b)}/{side}" for b in batches])
+
+
+def _emails(spark: SparkSession, cfg: MailStreamConfig) -> DataFrame:
+    """The emails table: its partitions and the log, without the rows that were replaced."""
+    rows, batches = _partitions(spark, cfg), _waiting(spark, cfg)
+    if not batches:
+        return rows
+    replaced = _read_log(spark, cfg, batches, "old").select("file", "added")
+    return (rows.unionByName(_read_log(spark, cfg, batches, "new"))
+            .join(replaced, ["file", "added"], "left_anti").select(*EMAIL_STATE.fieldNames()))
+
+
+def _merge_log(spark: SparkSession, cfg: MailStreamConfig) -> None:
+    """Bring the partitions up to date with the log when it is due."""
+    batches = _waiting(spark, cfg)
+    if batches:
+        new, old = (_read_log(spark, cfg, batches, side) for side in ("new", "old"))
+        if len(batches) < MAX_LOGGED and old.count() * STALE_SHARE < _partitions(spark, cfg).count() + new.count():
+            return
+        parts = new.select("month", "bucket").unionByName(old.select("month", "bucket")).distinct().checkpoint(eager=True)
+        emails = _emails(spark, cfg)
+        in_parts = emails["month"].eqNullSafe(parts["month"]) & (emails["bucket"] == parts["bucket"])
+        _overwrite_partitions(spark, emails.join(F.broadcast(parts), in_parts, "left_semi"), _email_path(spark, cfg),
+                              ["month", "bucket"], [tuple(p) for p in parts.collect()])
+    while cfg.logged:
+        _delete(spark, _log(cfg, cfg.logged.pop(0)))
+
+
 def _use_buckets(spark: SparkSession, cfg: MailStreamConfig) -> None:
     """Deal the stored emails into ``cfg.buckets`` buckets if they have another number.
 
@@ -119,7 +183,7 @@ def _use_buckets(spark: SparkSession, cfg: MailStreamConfig) -> None:
     version = 0
     if known is not None:
         version = spark.read.schema(LAYOUT).parquet(cfg.path("layout")).count()
-        emails = _read(spark, _email_path(spark, cfg), EMAIL_STATE).withColumn("bucket", _bucket(cfg.buckets))
+        emails = _emails(spark, cfg).withColumn("bucket", _bucket(cfg.buckets))
         (emails.repartition("month", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("month", "bucket").parquet(cfg.path(f"emails-{cfg.buckets}")))
     spark.range(1).select(F.lit(version).alias("version"), F.lit(cfg.buckets).alias("buckets")).write.mode(
@@ -192,19 +256,20 @@ def _tokens_of(emails: DataFrame, stop: list[str], lo: int, hi: int) -> DataFram
     return trends.monthly_tokens(clean)
 
 
-def _diff(raw: DataFrame, before: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _diff(raw: DataFrame, before: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """(new winning rows, the stored rows they replace) for one batch, given the
     stored rows of its files."""
-    winners = (before.select("file", "message").unionByName(raw.select("file", "message"))
-               .groupBy("file").agg(F.min("message").alias("message")))
-    changed = (winners.join(before.select("file", "message"), ["file", "message"], "left_anti")
-               .join(raw.select("file", "message", "bucket"), ["file", "message"]))
+    held = before.select("file", F.col("message").alias("_held"))
+    changed = (raw.join(held, "file", "left").where(F.col("_held").isNull() | (F.col("message") < F.col("_held")))
+               .select("file", "message", "bucket"))
     new_rows = (mail.to_emails(mail.parse_headers(changed, carry=("message", "bucket")),
                                carry=("message", "bucket"))
                 .withColumn("month", mf.calendar_month("date_time"))
+                .withColumn("added", F.lit(batch_id).cast("long"))
                 .select(*EMAIL_STATE.fieldNames()))
-    old_rows = before.join(changed.select("file"), "file", "left_semi")
-    return new_rows, old_rows
+    replaced = (before.join(raw.select("file", F.col("message").alias("_new")), "file")
+                .where(F.col("_new") < F.col("message")))
+    return new_rows, replaced.select(*EMAIL_STATE.fieldNames())
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, cfg: MailStreamConfig) -> None:
@@ -219,8 +284,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, cfg: MailS
     checkpoint_root(spark)
     _complete_replacements(spark, cfg)
     _use_buckets(spark, cfg)
-    email_path = _email_path(spark, cfg)
-    diff_dir = cfg.path(f"diffs/batch_id={batch_id}")
+    diff_dir = _log(cfg, batch_id)
     replayed = _exists(spark, f"{diff_dir}/new/_SUCCESS")
     if replayed:
         new_rows = _read(spark, f"{diff_dir}/new", EMAIL_STATE)
@@ -232,41 +296,39 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, cfg: MailS
                ).cache()
         touched = sorted(r[0] for r in raw.select("bucket").distinct().collect())
         month_or_none = F.coalesce("month", F.lit(""))
-        stored = _read(spark, email_path, EMAIL_STATE).where(F.col("bucket").isin(touched))
-        # Only file names are read to find the months that hold the batch's files.
-        held = (stored.select("file", month_or_none.alias("m")).join(raw.select("file"), "file", "left_semi")
-                .select("m").distinct())
-        months = sorted(r["m"] for r in held.collect())
-        before = stored.where(month_or_none.isin(months)).join(raw.select("file"), "file", "left_semi").cache()
-        new_rows, old_rows = _diff(raw, before)
+        stored = _emails(spark, cfg).where(F.col("bucket").isin(touched))
+        # Only file names are read and moved to find the stored versions of the batch's files.
+        # Both caches are filled before they are joined, so that their true size decides how.
+        held = (stored.select("file", month_or_none.alias("m")).join(raw.select("file"), "file", "left_semi")).cache()
+        months = sorted(r["m"] for r in held.select("m").distinct().collect())
+        before = stored.where(month_or_none.isin(months)).join(held.select("file"), "file", "left_semi").cache()
+        before.count()
+        new_rows, old_rows = _diff(raw, before, batch_id)
         old_rows.write.mode("overwrite").parquet(f"{diff_dir}/old")
         new_rows.write.mode("overwrite").parquet(f"{diff_dir}/new")
         before.unpersist()
+        held.unpersist()
         raw.unpersist()
         new_rows = _read(spark, f"{diff_dir}/new", EMAIL_STATE)
         old_rows = _read(spark, f"{diff_dir}/old", EMAIL_STATE)
-    if not new_rows.isEmpty():
-        _apply_changes(spark, cfg, batch_id, email_path, new_rows, old_rows)
-    if not replayed:  # done with: running the batch again now finds nothing to change
-        _delete(spark, diff_dir)
+    if new_rows.isEmpty():
+        if not replayed:
+            _delete(spark, diff_dir)
+    else:
+        if not replayed:
+            cfg.logged.append(batch_id)
+        _apply_changes(spark, cfg, batch_id, new_rows, old_rows)
+    # Last, since a batch that is run again needs its log until all tables are up to date.
+    _merge_log(spark, cfg)
 
 
-def _apply_changes(spark: SparkSession, cfg: MailStreamConfig, batch_id: int, email_path: str,
+def _apply_changes(spark: SparkSession, cfg: MailStreamConfig, batch_id: int,
                    new_rows: DataFrame, old_rows: DataFrame) -> None:
-    """Bring every maintained table up to date with one batch's change set."""
-    # The partitions to rewrite: where the replaced rows lie and where the new
-    # rows go (a new version can move a file to another month).
-    parts = (new_rows.select("month", "bucket").unionByName(old_rows.select("month", "bucket"))
-             .distinct()).checkpoint(eager=True)
-    touched = [tuple(r) for r in parts.collect()]
-    buckets = sorted({b for _, b in touched})
-    stored = _read(spark, email_path, EMAIL_STATE).where(F.col("bucket").isin(buckets))
-    in_parts = stored["month"].eqNullSafe(parts["month"]) & (stored["bucket"] == parts["bucket"])
-    kept = (stored.join(F.broadcast(parts), in_parts, "left_semi")
-            .join(new_rows.select("file"), "file", "left_anti"))
-    _overwrite_partitions(spark, kept.unionByName(new_rows), email_path, ["month", "bucket"], touched)
-
-    email_months = sorted({m for m, _ in touched if m is not None and cfg.lo <= int(m[:4]) <= cfg.hi})
+    """Bring every table made from the emails up to date with one batch's change set."""
+    # A new version can move a file to another month, so the replaced rows' months count too.
+    both = new_rows.select("month").unionByName(old_rows.select("month")).distinct()
+    months_or_none = [r["month"] for r in both.collect()]
+    email_months = sorted({m for m in months_or_none if m is not None and cfg.lo <= int(m[:4]) <= cfg.hi})
     trend_years: list[int] = []
     if any(t in cfg.maintain for t in ("counts", "trends", "sentences")):
         delta = (_tokens_of(old_rows, cfg.stop, cfg.lo, cfg.hi).withColumn("d", F.lit(-1))
@@ -322,10 +384,10 @@ def refresh_sentences(spark: SparkSession, cfg: MailStreamConfig, trend_years: l
     updated = [m for m in email_months if m not in set(rebuilt)]
     if not rebuilt and not updated:
         return
-    emails = _read(spark, _email_path(spark, cfg), EMAIL_STATE)
+    emails = _emails(spark, cfg)
 
     def keyword_sentences(mail_rows: DataFrame) -> DataFrame:
-        bodies = mail.month_bodies(mail_rows.drop("message", "bucket", "month"))
+        bodies = mail.month_bodies(mail_rows.drop("message", "bucket", "month", "added"))
         return sentiment.keyword_sentiment(sentiment.email_sentences(bodies, keywords), keywords, cfg.lexicon)
 
     parts = [keyword_sentences(emails.where(F.col("month").isin(rebuilt)))]
@@ -367,7 +429,7 @@ def run_available(spark: SparkSession, source_dir: str, checkpoint_dir: str, cfg
 
 def read_emails(spark: SparkSession, cfg: MailStreamConfig) -> DataFrame:
     """The maintained emails table."""
-    return _read(spark, _email_path(spark, cfg), EMAIL_STATE).select(*mail.EMAIL_COLUMNS)
+    return _emails(spark, cfg).select(*mail.EMAIL_COLUMNS)
 
 
 def read_counts(spark: SparkSession, cfg: MailStreamConfig) -> DataFrame:
