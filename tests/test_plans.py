@@ -63,3 +63,11 @@ def test_a_filter_on_the_score_does_not_repeat_the_scoring(spark):
     negative = with_sentiment(df, lex).where("score < 0")
     assert negative._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
     assert [r["sentence"] for r in negative.collect()] == ["not a good day"]
+
+
+def _scorings(report) -> int:
+    return report._jdf.queryExecution().optimizedPlan().toString().count("split(sentence#")
+
+
+def test_report_sample_scores_each_sentence_once(spark):
+    assert _scorings(sentiment.report_sample(spark, tables_dir("sf0.001"), min_acceleration=20)) == 1
