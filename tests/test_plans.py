@@ -71,3 +71,8 @@ def _scorings(report) -> int:
 
 def test_report_sample_scores_each_sentence_once(spark):
     assert _scorings(sentiment.report_sample(spark, tables_dir("sf0.001"), min_acceleration=20)) == 1
+
+
+def test_negative_report_scores_each_sentence_once(spark):
+    ks = sentiment.keyword_sentences(spark, tables_dir("sf0.001"), min_acceleration=20)
+    assert _scorings(sentiment.sentiment.negative_report(ks)) == 1
