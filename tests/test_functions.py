@@ -6,6 +6,7 @@ Every address, message and sentence here is made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,6 +128,34 @@ def test_clean_single_space(spark, body, cleaned):
     assert one(spark, body, expr) == cleaned
 
 
+@pytest.mark.parametrize("body,normal", [
+    ("E-mail: Café\t№ 9\r\n\x0B\fOK\u00a0😀!", "email caf\t \r\n\x0B\fok"),
+    ("123 -", " "),
+    ("42", ""),
+    ("", ""),
+    (None, None),
+])
+def test_normalize_body(spark, body, normal):
+    assert one(spark, body, tf.normalize_body("v")) == normal
+
+
+def test_normalizing_takes_about_as_long_as_finding_the_words(spark):
+    line = F.lit("Please send the contract and the others by the end of this week. ")
+    texts = spark.range(200).select(F.repeat(line, 2000).alias("v")).cache()
+    texts.count()
+
+    def seconds(expr):
+        runs = []
+        for _ in range(3):
+            start = time.perf_counter()
+            texts.select(F.sum(F.length(expr))).collect()
+            runs.append(time.perf_counter() - start)
+        return min(runs)
+
+    words = F.array_join(tf.tokens("v"), " ")
+    assert seconds(tf.normalize_body("v")) < 2 * seconds(words)
+
+
 @pytest.mark.parametrize("body,cleaned", [
     ("end of\nthe year", "end year"),
     ("the\n audit", "audit"),
